@@ -120,12 +120,19 @@ def snapshot_five_source(spark: SparkSession, report: DataFrame, as_of: dt.datet
     return _strip_positions(row, ["exception_summary", "combination_matrix"])
 
 
+def _keep_fields(fields: Sequence[str]):
+    # A one-argument function: transform() passes the index to two-argument ones.
+    def keep(x: Column) -> Column:
+        return F.struct(*[x[f].alias(f) for f in fields])
+    return keep
+
+
 def _strip_positions(row: DataFrame, lists: Sequence[str]) -> DataFrame:
     cols = []
     for c in row.columns:
         if c in lists:
             fields = [f.name for f in row.schema[c].dataType.elementType.fields if f.name != "position"]
-            cols.append(F.transform(c, lambda x, fs=fields: F.struct(*[x[f].alias(f) for f in fs])).alias(c))
+            cols.append(F.transform(c, _keep_fields(fields)).alias(c))
         else:
             cols.append(F.col(c))
     return row.select(*cols)
