@@ -60,6 +60,19 @@ def exists(spark: SparkSession, location: str) -> bool:
     return bool(_fs(spark, location).exists(_path(spark, location)))
 
 
+def is_directory(spark: SparkSession, location: str) -> bool:
+    path = _path(spark, location)
+    fs = _fs(spark, location)
+    return bool(fs.exists(path) and fs.getFileStatus(path).isDirectory())
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries in ``folder``; empty when it does not exist."""
+    if not exists(spark, folder):
+        return []
+    return sorted(s.getPath().getName() for s in _fs(spark, folder).listStatus(_path(spark, folder)))
+
+
 def part_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     """Data files Spark wrote into ``folder`` (ignores markers and checksums)."""
     fs = _fs(spark, folder)
