@@ -322,3 +322,106 @@ SELECT u.unit_row_id, u.cvin AS vin, u.unit_serial, u.dealer_id, u.unit_state, u
 FROM units u JOIN flags f ON f.vin = u.cvin
 WHERE f.tracker_flag = 1 AND f.dms_flag = 0 AND f.listing_flag = 0 AND f.oem_flag = 0
   AND f.floorplan_flag = 0"""
+
+# Audits -----------------------------------------------------------------------------
+
+# Feed name, table and row-id column of each feed; the VIN master has no row id.
+_FEED_ROWS = (
+    ("dms", "dms_stock", "stock_row_id"),
+    ("listing", "web_listings", "listing_row_id"),
+    ("tracker", "gps_units", "unit_row_id"),
+    ("oem", "oem_allocations", "allocation_id"),
+    ("floorplan", "floorplan_notes", "note_id"),
+)
+_UNIVERSE_ROWS = ("universe", "vin_master", None)
+
+
+def _tagged(feeds) -> str:
+    parts = []
+    for name, table, row_id in feeds:
+        rid = f"CAST({row_id} AS BIGINT)" if row_id else "CAST(NULL AS BIGINT)"
+        parts.append(f"SELECT '{name}' AS feed, {rid} AS row_id, {_clean('vin')} AS vin, "
+                     f"vin AS raw_vin FROM {table}")
+    return "tagged AS (\n    " + "\n    UNION ALL ".join(parts) + "\n)"
+
+
+FEED_SCAN_SQL = "WITH " + _tagged(_FEED_ROWS + (_UNIVERSE_ROWS,)) + """
+SELECT DISTINCT feed, row_id, vin FROM tagged WHERE vin IS NOT NULL"""
+
+FEED_KEY_QUARANTINE_SQL = "WITH " + _tagged(_FEED_ROWS) + """
+SELECT DISTINCT ON (feed, row_id) feed, row_id, raw_vin FROM tagged WHERE vin IS NULL"""
+
+FEED_PROFILE_SQL = "WITH " + _tagged(_FEED_ROWS + (_UNIVERSE_ROWS,)) + """,
+names AS (SELECT unnest(['dms', 'listing', 'tracker', 'oem', 'floorplan', 'universe']) AS feed),
+records AS (SELECT DISTINCT feed, coalesce(CAST(row_id AS VARCHAR), 'v:' || vin) AS rid, vin
+            FROM tagged WHERE row_id IS NOT NULL OR vin IS NOT NULL),
+raw AS (SELECT feed, count(*) AS raw_rows FROM tagged GROUP BY feed),
+per_record AS (
+    SELECT feed, count(DISTINCT rid) AS distinct_records,
+           count(DISTINCT rid) FILTER (WHERE vin IS NULL) AS unkeyed_rows,
+           count(DISTINCT rid) FILTER (WHERE vin IS NOT NULL) AS keyed_rows,
+           count(DISTINCT vin) AS distinct_vins
+    FROM records GROUP BY feed
+),
+multi AS (
+    SELECT feed, count(*) AS multi_row_vins FROM (
+        SELECT feed, vin FROM records WHERE vin IS NOT NULL GROUP BY feed, vin
+        HAVING count(DISTINCT rid) >= 2) GROUP BY feed
+)
+SELECT n.feed, coalesce(r.raw_rows, 0) AS raw_rows,
+       coalesce(r.raw_rows, 0) - coalesce(p.distinct_records, 0)
+           - coalesce((SELECT count(*) FROM tagged t WHERE t.feed = n.feed
+                       AND t.row_id IS NULL AND t.vin IS NULL), 0) AS repeated_rows,
+       coalesce(p.unkeyed_rows, 0) AS unkeyed_rows, coalesce(p.keyed_rows, 0) AS keyed_rows,
+       coalesce(p.distinct_vins, 0) AS distinct_vins, coalesce(m.multi_row_vins, 0) AS multi_row_vins
+FROM names n LEFT JOIN raw r USING (feed) LEFT JOIN per_record p USING (feed)
+LEFT JOIN multi m USING (feed)"""
+
+FEED_REPEATED_KEYS_SQL = "WITH " + _tagged(_FEED_ROWS) + """
+SELECT feed, vin, count(DISTINCT row_id) AS record_count, min(row_id) AS first_row_id,
+       max(row_id) AS last_row_id
+FROM tagged WHERE vin IS NOT NULL GROUP BY feed, vin HAVING count(DISTINCT row_id) >= 2"""
+
+KEY_SPELLING_VARIANTS_SQL = "WITH " + _tagged(_FEED_ROWS + (_UNIVERSE_ROWS,)) + """
+SELECT vin, count(DISTINCT raw_vin) AS spellings, count(*) AS rows,
+       list_sort(list_distinct(list(feed))) AS feeds
+FROM tagged WHERE vin IS NOT NULL GROUP BY vin HAVING count(DISTINCT raw_vin) >= 2"""
+
+VIN_TRACE_SQL = "WITH " + _tagged(_FEED_ROWS + (_UNIVERSE_ROWS,)) + """
+SELECT vin,
+       count(DISTINCT row_id) FILTER (WHERE feed = 'dms') AS dms_records,
+       count(DISTINCT row_id) FILTER (WHERE feed = 'listing') AS listing_updates,
+       count(DISTINCT row_id) FILTER (WHERE feed = 'tracker') AS tracker_units,
+       count(DISTINCT row_id) FILTER (WHERE feed = 'oem') AS oem_allocations,
+       count(DISTINCT row_id) FILTER (WHERE feed = 'floorplan') AS floorplan_notes,
+       bool_or(feed = 'universe') AS in_master
+FROM tagged WHERE vin IS NOT NULL GROUP BY vin"""
+
+
+def _store_refs(name: str, table: str, row_id: str, ref: str, known: str) -> str:
+    return (f"SELECT '{name}' AS feed, count(DISTINCT {row_id}) AS rows, "
+            f"count(DISTINCT {row_id}) FILTER (WHERE ref IS NULL) AS null_refs, "
+            f"count(DISTINCT {row_id}) FILTER (WHERE ref IS NOT NULL AND ref NOT IN "
+            f"(SELECT {known} FROM dealers)) AS unmatched_refs "
+            f"FROM (SELECT {row_id}, {ref} AS ref FROM {table})")
+
+
+DEALER_REFERENCE_CHECK_SQL = "\nUNION ALL ".join([
+    _store_refs("dms", "dms_stock", "stock_row_id", "dealer_id", "dealer_id"),
+    _store_refs("listing", "web_listings", "listing_row_id", "dealer_id", "dealer_id"),
+    _store_refs("tracker", "gps_units", "unit_row_id", "dealer_id", "dealer_id"),
+    _store_refs("oem", "oem_allocations", "allocation_id", _clean("dealer_code"), "dealer_code"),
+    _store_refs("floorplan", "floorplan_notes", "note_id", "dealer_id", "dealer_id"),
+])
+
+
+def _pair(a: str, b: str) -> str:
+    return (f"SELECT '{a}' AS feed_a, '{b}' AS feed_b, "
+            f"count(*) FILTER (WHERE {a}_flag = 1 AND {b}_flag = 1) AS both, "
+            f"count(*) FILTER (WHERE {a}_flag = 1 AND {b}_flag = 0) AS only_a, "
+            f"count(*) FILTER (WHERE {a}_flag = 0 AND {b}_flag = 1) AS only_b FROM flags")
+
+
+_PAIR_FEEDS = ("dms", "listing", "tracker", "oem", "floorplan")
+FEED_OVERLAP_PAIRS_SQL = "WITH " + _flags_cte(_FIVE) + "\n" + "\nUNION ALL ".join(
+    _pair(a, b) for i, a in enumerate(_PAIR_FEEDS) for b in _PAIR_FEEDS[i + 1:])
