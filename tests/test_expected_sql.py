@@ -69,6 +69,10 @@ CASES = {
     "vin_trace": (jobs.vin_trace, sql.VIN_TRACE_SQL),
     "dealer_reference_check": (jobs.dealer_reference_check, sql.DEALER_REFERENCE_CHECK_SQL),
     "feed_overlap_pairs": (jobs.feed_overlap_pairs, sql.FEED_OVERLAP_PAIRS_SQL),
+    "status_by_dealer": (jobs.status_by_dealer, sql.STATUS_BY_DEALER_SQL),
+    "exposure_by_dealer": (jobs.exposure_by_dealer, sql.EXPOSURE_BY_DEALER_SQL),
+    "oem_gap_by_dealer_code": (jobs.oem_gap_by_dealer_code, sql.OEM_GAP_BY_DEALER_CODE_SQL),
+    "floorplan_principal_at_risk": (jobs.floorplan_principal_at_risk, sql.FLOORPLAN_PRINCIPAL_AT_RISK_SQL),
     "listing_latest_stream": (stream_jobs.listing_latest_stream, sql.LISTING_LATEST_STATE_SQL),
     "exception_report_stream": (stream_jobs.exception_report_stream, sql.EXCEPTION_REPORT_5_SQL),
 }

@@ -425,3 +425,44 @@ def _pair(a: str, b: str) -> str:
 _PAIR_FEEDS = ("dms", "listing", "tracker", "oem", "floorplan")
 FEED_OVERLAP_PAIRS_SQL = "WITH " + _flags_cte(_FIVE) + "\n" + "\nUNION ALL ".join(
     _pair(a, b) for i, a in enumerate(_PAIR_FEEDS) for b in _PAIR_FEEDS[i + 1:])
+
+# Stores and lenders ------------------------------------------------------------------
+
+STATUS_BY_DEALER_SQL = _REPORT_5 + """
+SELECT d.dealer_id, k.dealer_name, r.status, r.priority, count(*) AS vehicle_count
+FROM report r LEFT JOIN dms_latest d ON d.vin = r.vin LEFT JOIN dealers k ON k.dealer_id = d.dealer_id
+GROUP BY d.dealer_id, k.dealer_name, r.status, r.priority"""
+
+EXPOSURE_BY_DEALER_SQL = _REPORT_4 + """, stock AS (
+    SELECT d.dealer_id, r.listing_flag, r.tracker_flag
+    FROM report r JOIN dms_latest d ON d.vin = r.vin WHERE r.dms_flag = 1
+), per_store AS (
+    SELECT dealer_id, count(*) AS stock_vehicles,
+           count(*) FILTER (WHERE listing_flag = 0) AS not_marketed_count,
+           count(*) FILTER (WHERE tracker_flag = 0) AS no_tracking_count
+    FROM stock GROUP BY dealer_id
+)
+SELECT p.dealer_id, k.dealer_name, p.stock_vehicles, p.not_marketed_count,
+       CAST(p.not_marketed_count * 35000 AS BIGINT) AS not_marketed_value, p.no_tracking_count,
+       CAST(p.no_tracking_count * 45000 AS BIGINT) AS no_tracking_value
+FROM per_store p LEFT JOIN dealers k ON k.dealer_id = p.dealer_id"""
+
+OEM_GAP_BY_DEALER_CODE_SQL = "WITH " + _flags_cte(_FIVE) + f""",
+gap AS (
+    SELECT DISTINCT {_clean('a.dealer_code')} AS dealer_code, f.vin
+    FROM oem_allocations a JOIN flags f ON f.vin = {_clean('a.vin')}
+    WHERE f.dms_flag = 0 AND f.oem_flag = 1
+), per_code AS (SELECT dealer_code, count(*) AS vehicle_count FROM gap GROUP BY dealer_code)
+SELECT p.dealer_code, k.dealer_id, k.dealer_name, p.vehicle_count,
+       CAST(p.vehicle_count * 40000 AS BIGINT) AS value
+FROM per_code p LEFT JOIN dealers k ON k.dealer_code = p.dealer_code"""
+
+FLOORPLAN_PRINCIPAL_AT_RISK_SQL = "WITH " + _flags_cte(_FIVE) + f""",
+open_notes AS (
+    SELECT DISTINCT n.note_id, n.lender, n.principal, f.vin
+    FROM floorplan_notes n JOIN flags f ON f.vin = {_clean('n.vin')}
+    WHERE f.dms_flag = 0 AND f.floorplan_flag = 1 AND n.paid_off_at IS NULL
+)
+SELECT lender, count(DISTINCT vin) AS vehicle_count, count(*) AS note_count,
+       CAST(sum(principal) AS DECIMAL(28,2)) AS open_principal
+FROM open_notes GROUP BY lender"""
