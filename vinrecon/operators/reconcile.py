@@ -16,10 +16,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vinrecon.functions.keys import clean_key
 from vinrecon.profiles import ALL_SOURCES, DMS, FEEDS, LISTING, UNIVERSE, Profile, Rule
 from vinrecon.sources.feeds import Sources
+from vinrecon.sources.schemas import TABLES
 
 #: Fields of the dealer-system record kept per vehicle; the first two order it.
 DMS_RECORD = ("updated_at", "stock_row_id", "dealer_id", "stock_no", "make", "model",
@@ -50,21 +52,24 @@ def _feed_names(profile: Profile | None, feeds: Iterable[str] | None,
 
 
 def _presence_rows(sources: Sources, names: list[str], attributes: bool) -> DataFrame:
-    """Union of ``(vin, bit[, dms_rec, lst_rec])`` over the keyed rows of ``names``."""
-    dms_type = listing_type = None
+    """Union of ``(vin, bit[, dms_rec, lst_rec])`` over the keyed rows of ``names``.
+
+    The record columns are only built for the feeds among ``names``; their
+    types come from the declared schemas, so other tables are never read."""
+    rec_types = {}
     if attributes:
-        dms_type = sources.feed(DMS).select(dms_record(None).alias("r")).schema["r"].dataType
-        listing_type = sources.feed(LISTING).select(listing_state(None).alias("r")).schema["r"].dataType
+        if DMS.name in names:
+            rec_types["dms_rec"] = (DMS.name, dms_record, _struct_type(DMS_RECORD, DMS.table))
+        if LISTING.name in names:
+            rec_types["lst_rec"] = (LISTING.name, listing_state,
+                                    _struct_type(LISTING_STATE, LISTING.table))
     frames = []
     for name in names:
         feed = ALL_SOURCES[name]
         df = sources.feed(feed)
         cols = [clean_key("vin").alias("vin"), F.lit(feed.bit).alias("bit")]
-        if attributes:
-            cols.append(dms_record(df).alias("dms_rec") if name == DMS.name
-                        else F.lit(None).cast(dms_type).alias("dms_rec"))
-            cols.append(listing_state(df).alias("lst_rec") if name == LISTING.name
-                        else F.lit(None).cast(listing_type).alias("lst_rec"))
+        for col, (owner, build, dtype) in rec_types.items():
+            cols.append(build(df).alias(col) if name == owner else F.lit(None).cast(dtype).alias(col))
         frames.append(df.select(*cols).where(F.col("vin").isNotNull()))
     out = frames[0]
     for f in frames[1:]:
@@ -72,6 +77,11 @@ def _presence_rows(sources: Sources, names: list[str], attributes: bool) -> Data
     return out
 
 
+def _struct_type(fields: tuple[str, ...], table: str) -> T.StructType:
+    declared = {f.name: f.dataType for f in TABLES[table].fields}
+    return T.StructType([T.StructField(f, declared[f]) for f in fields])
+
+
 def _flag_columns(names: list[str]) -> list[Column]:
     return [((F.col("mask").bitwiseAND(F.lit(FEEDS[n].bit)) != 0).cast("int")).alias(f"{n}_flag")
             for n in names if n in FEEDS]
@@ -103,18 +113,23 @@ def attribute_enrichment(sources: Sources, profile: Profile | None = None,
     """Presence flags plus make, model and year from the vehicle's latest
     dealer-system record and price and age from its surviving listing.
 
-    Attributes stay null when the owning feed lacks the key; no default
-    label is applied here. With ``keep_records`` the whole chosen records
+    Attributes stay null when the owning feed lacks the key or is not among
+    the feeds; no default label is applied here. With ``keep_records`` the whole chosen records
     are kept as ``dms_rec`` and ``lst_rec`` for callers that need more fields.
     """
     names = _feed_names(profile, feeds, universe)
-    if DMS.name not in names or LISTING.name not in names:
-        raise ValueError("attribute enrichment needs the dms and listing feeds")
-    grouped = (_presence_rows(sources, names, attributes=True)
-               .groupBy("vin")
-               .agg(F.bit_or("bit").cast("int").alias("mask"),
-                    F.max("dms_rec").alias("dms_rec"),
-                    F.max("lst_rec").alias("lst_rec")))
+    aggs = [F.bit_or("bit").cast("int").alias("mask")]
+    if DMS.name in names:
+        aggs.append(F.max("dms_rec").alias("dms_rec"))
+    if LISTING.name in names:
+        aggs.append(F.max("lst_rec").alias("lst_rec"))
+    grouped = _presence_rows(sources, names, attributes=True).groupBy("vin").agg(*aggs)
+    # A profile without the dealer system or the listing feed has null attributes.
+    if DMS.name not in names:
+        grouped = grouped.withColumn("dms_rec", F.lit(None).cast(_struct_type(DMS_RECORD, DMS.table)))
+    if LISTING.name not in names:
+        grouped = grouped.withColumn(
+            "lst_rec", F.lit(None).cast(_struct_type(LISTING_STATE, LISTING.table)))
     cols = ["vin", *_flag_columns(names),
             F.col("dms_rec.make").alias("make"),
             F.col("dms_rec.model").alias("model"),
