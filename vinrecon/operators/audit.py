@@ -149,19 +149,23 @@ def feed_overlap_pairs(sources: Sources) -> DataFrame:
     return one.select(rows.alias("p")).select("p.*")
 
 
-def approx_source_totals(sources: Sources, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct vehicles overall and per feed, from mergeable
-    HyperLogLog++ sketches: one pass, no shuffle of keys, only of sketches."""
-    frames = []
+def approx_source_totals(sources: Sources, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct vehicles overall and per feed.
+
+    Each feed is reduced, in one pass and without shuffling keys, to a
+    mergeable HyperLogLog sketch (``2**lg_config_k`` buckets; 14 gives a
+    relative standard error under 1%). The per-feed estimates come from those
+    sketches and the overall estimate from their union, so only seven small
+    binary values ever cross the network."""
+    sketches = None
     for name in SOURCE_NAMES:
         feed = ALL_SOURCES[name]
-        frames.append(sources.feed(feed).select(clean_key("vin").alias("vin"),
-                                                F.lit(feed.bit).alias("bit")))
-    rows = frames[0]
-    for f in frames[1:]:
-        rows = rows.unionByName(f)
-    aggs = [F.approx_count_distinct("vin", rsd).cast("double").alias("total_vins")]
-    for name, feed in FEEDS.items():
-        aggs.append(F.approx_count_distinct(F.when(F.col("bit") == feed.bit, F.col("vin")), rsd)
-                    .cast("double").alias(f"{name}_count"))
-    return rows.agg(*aggs)
+        one = (sources.feed(feed).select(clean_key("vin").alias("vin"))
+               .agg(F.hll_sketch_agg("vin", lg_config_k).alias("sketch"))
+               .select(F.lit(name).alias("feed"), "sketch"))
+        sketches = one if sketches is None else sketches.unionByName(one)
+    estimate = F.hll_sketch_estimate("sketch").cast("double")
+    aggs = [F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).cast("double").alias("total_vins")]
+    aggs += [F.coalesce(F.max(F.when(F.col("feed") == name, estimate)), F.lit(0.0))
+             .alias(f"{name}_count") for name in FEEDS]
+    return sketches.agg(*aggs)
