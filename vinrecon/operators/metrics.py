@@ -29,15 +29,31 @@ def _long(c: Column) -> Column:
     return F.coalesce(c, F.lit(0)).cast("bigint")
 
 
+def _count(weight: str | None, condition: Column | None = None) -> Column:
+    """Rows (or, with ``weight``, the sum of that column) where ``condition`` holds."""
+    if weight is None:
+        return F.count("*") if condition is None else F.count_if(condition)
+    w = F.col(weight) if condition is None else F.when(condition, F.col(weight))
+    return F.coalesce(F.sum(w), F.lit(0))
+
+
+def flag_rollup(report: DataFrame, flags: Sequence[str], weight: str = "vehicles") -> DataFrame:
+    """Vehicles per (flags, status, priority): at most one row per flag
+    combination. With the status depending on flags only, every figure that
+    reads flags, status and counts can be computed from this small frame
+    (pass ``weight``) instead of from the whole report."""
+    return report.groupBy(*flags, "status", "priority").agg(F.count("*").alias(weight))
+
+
 def _numbered(df: DataFrame, *order: Column) -> DataFrame:
     """Add ``position`` from 1 in ``order``. Only for small inputs: the window
     has no partition key, so it runs in one task."""
     return df.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def exception_summary(report: DataFrame) -> DataFrame:
+def exception_summary(report: DataFrame, weight: str | None = None) -> DataFrame:
     """Count and share of vehicles per status, worst priority first."""
-    counts = report.groupBy("status", "priority").agg(F.count("*").alias("vehicle_count"))
+    counts = report.groupBy("status", "priority").agg(_count(weight).alias("vehicle_count"))
     total = F.sum("vehicle_count").over(Window.partitionBy())
     with_share = counts.withColumn("percentage", percentage(F.col("vehicle_count"), total))
     numbered = _numbered(with_share, F.col("priority").asc(), F.col("vehicle_count").desc(),
@@ -46,32 +62,33 @@ def exception_summary(report: DataFrame) -> DataFrame:
                            F.col("vehicle_count").cast("bigint"), "percentage")
 
 
-def source_totals(report: DataFrame, flags: Sequence[str]) -> DataFrame:
+def source_totals(report: DataFrame, flags: Sequence[str], weight: str | None = None) -> DataFrame:
     """Total vehicles and how many each feed reports; zeros on empty input."""
-    aggs = [F.count("*").cast("bigint").alias("total_vins")]
-    aggs += [_long(F.sum(f)).alias(f.replace("_flag", "_count")) for f in flags]
+    aggs = [_count(weight).cast("bigint").alias("total_vins")]
+    aggs += [_long(_count(weight, F.col(f) == 1)).alias(f.replace("_flag", "_count")) for f in flags]
     return report.agg(*aggs)
 
 
-def combination_matrix(report: DataFrame, flags: Sequence[str]) -> DataFrame:
+def combination_matrix(report: DataFrame, flags: Sequence[str], weight: str | None = None) -> DataFrame:
     """Vehicles per observed combination of presence flags, with no limit."""
-    return (report.groupBy(*flags).agg(F.count("*").cast("bigint").alias("vehicle_count"))
+    return (report.groupBy(*flags).agg(_count(weight).cast("bigint").alias("vehicle_count"))
             .select(*[F.col(f).cast("int") for f in flags], "vehicle_count"))
 
 
-def top_combinations(report: DataFrame, flags: Sequence[str], k: int) -> DataFrame:
+def top_combinations(report: DataFrame, flags: Sequence[str], k: int,
+                     weight: str | None = None) -> DataFrame:
     """The ``k`` commonest flag combinations; ties by the flags ascending."""
     order = [F.col("vehicle_count").desc(), *[F.col(f).asc() for f in flags]]
-    top = combination_matrix(report, flags).orderBy(*order).limit(k)
+    top = combination_matrix(report, flags, weight).orderBy(*order).limit(k)
     return _numbered(top, *order).select("position", *flags, "vehicle_count")
 
 
-def headline_kpis(report: DataFrame, feed_count: int) -> DataFrame:
+def headline_kpis(report: DataFrame, feed_count: int, weight: str | None = None) -> DataFrame:
     """Vehicles, number of systems, aligned vehicles and share, critical count."""
     agg = report.agg(
-        F.count("*").alias("total_vins"),
-        F.count_if(F.col("status") == "aligned").alias("aligned_count"),
-        F.count_if(F.col("priority") == 1).alias("critical_count"),
+        _count(weight).alias("total_vins"),
+        _count(weight, F.col("status") == "aligned").alias("aligned_count"),
+        _count(weight, F.col("priority") == 1).alias("critical_count"),
     )
     return agg.select(
         F.col("total_vins").cast("bigint"),
@@ -131,18 +148,19 @@ def aging_distribution(report: DataFrame, bounds: tuple[int, ...] = AGE_BUCKET_B
                            money_mean(F.col("price_sum"), F.col("vehicle_count"), 0).alias("avg_price"))
 
 
-def exposure(report: DataFrame, exp: Exposure) -> DataFrame:
+def exposure(report: DataFrame, exp: Exposure, weight: str | None = None) -> DataFrame:
     """Vehicles matching the exposure's flag test, valued per vehicle."""
-    agg = report.agg(F.count_if(F.expr(exp.condition)).alias("vehicle_count"))
+    agg = report.agg(_count(weight, F.expr(exp.condition)).alias("vehicle_count"))
     n = _long(F.col("vehicle_count"))
     return agg.select(n.alias("vehicle_count"),
                       (n * F.lit(exp.unit_value).cast("bigint")).alias("value"))
 
 
-def impact_summary(report: DataFrame, exposures: Iterable[Exposure]) -> DataFrame:
+def impact_summary(report: DataFrame, exposures: Iterable[Exposure],
+                   weight: str | None = None) -> DataFrame:
     """Several exposures side by side in one row, one aggregate pass."""
     exposures = list(exposures)
-    agg = report.agg(*[F.count_if(F.expr(e.condition)).alias(e.name) for e in exposures])
+    agg = report.agg(*[_count(weight, F.expr(e.condition)).alias(e.name) for e in exposures])
     cols = []
     for e in exposures:
         n = _long(F.col(e.name))

@@ -2,7 +2,10 @@
 as one JSON document, and published atomically.
 
 A snapshot is assembled without collecting anything to the driver and
-without cross joins. Each section is reduced to a one-row frame holding
+without cross joins. Sections that read only flags, status and counts are
+computed from the report's roll-up by flags and status (at most one row per
+flag combination), which Spark builds with one scan and one small shuffle and
+reuses across those sections; only the attribute sections scan the report. Each section is reduced to a one-row frame holding
 one column (a list section becomes an ordered ``array<struct>`` through
 ``sort_array(collect_list(struct(position, ...)))``, bounded by its top-k),
 the one-row frames are unioned, and a final global ``first(ignorenulls)``
@@ -63,19 +66,19 @@ def snapshot_four_source(spark: SparkSession, report: DataFrame, as_of: dt.datet
     flag combinations, top makes, financial and aging figures, the three
     exposures, a critical sample and run metadata."""
     flags = profile.flag_columns
-    summary = metrics.exception_summary(report)
+    rollup, w = metrics.flag_rollup(report, flags), "vehicles"
     sections = [
-        _list_section(summary, "exception_summary",
+        _list_section(metrics.exception_summary(rollup, w), "exception_summary",
                       ["position", "status", "priority", "vehicle_count", "percentage"]),
-        _record_section(metrics.source_totals(report, flags), "summary"),
-        _list_section(metrics.top_combinations(report, flags, profile.top_combinations),
+        _record_section(metrics.source_totals(rollup, flags, w), "summary"),
+        _list_section(metrics.top_combinations(rollup, flags, profile.top_combinations, w),
                       "combination_matrix", ["position", *flags, "vehicle_count"]),
         _list_section(metrics.make_distribution(report, profile.top_makes), "make_distribution",
                       ["position", "make", "total_vehicles", "high_priority_exceptions"]),
         _record_section(metrics.financial_metrics(report), "financial"),
         _list_section(metrics.aging_distribution(report), "aging",
                       ["position", "age_bucket", "vehicle_count", "avg_price"]),
-        _record_section(metrics.impact_summary(report, profile.exposures), "impact"),
+        _record_section(metrics.impact_summary(rollup, profile.exposures, w), "impact"),
         _list_section(metrics.critical_sample_labelled(report, profile.critical_sample),
                       "critical_vins", ["vin", "make", "model", "model_year", "status"], order="vin"),
         _literal_section(spark, "last_updated", _as_of_text(as_of)),
@@ -93,15 +96,15 @@ def snapshot_five_source(spark: SparkSession, report: DataFrame, as_of: dt.datet
     flag combinations, four exposures as {count, value}, a critical sample
     showing the floorplan and allocation flags, run metadata and sources."""
     flags = profile.flag_columns
-    summary = metrics.exception_summary(report)
+    rollup, w = metrics.flag_rollup(report, flags), "vehicles"
     sections = [
-        _list_section(summary, "exception_summary",
+        _list_section(metrics.exception_summary(rollup, w), "exception_summary",
                       ["position", "status", "priority", "vehicle_count", "percentage"]),
-        _record_section(metrics.source_totals(report, flags), "summary"),
-        _list_section(metrics.top_combinations(report, flags, profile.top_combinations),
+        _record_section(metrics.source_totals(rollup, flags, w), "summary"),
+        _list_section(metrics.top_combinations(rollup, flags, profile.top_combinations, w),
                       "combination_matrix", ["position", *flags, "vehicle_count"]),
     ]
-    impact = metrics.impact_summary(report, profile.exposures)
+    impact = metrics.impact_summary(rollup, profile.exposures, w)
     for e in profile.exposures:
         sections.append(_record_section(impact, e.name, [("count", f"{e.name}_count"),
                                                          ("value", f"{e.name}_value")]))
