@@ -261,6 +261,16 @@ def tracker_only_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.tracker_only_units(_sources(spark, data_dir))
 
 
+def stale_tracker_units(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
+                        max_silence_days: int = 7) -> DataFrame:
+    """Active GPS units on in-stock vehicles silent for over a week before the
+    run time (default: the latest tracker export in the data)."""
+    sources = _sources(spark, data_dir)
+    if as_of is None:
+        as_of = sources.table("gps_units").agg(F.max("exported_at")).first()[0] or dt.datetime(1970, 1, 1)
+    return gaps.stale_tracker_units(sources, as_of, max_silence_days)
+
+
 # Stores and lenders ------------------------------------------------------------
 
 def status_by_dealer(spark: SparkSession, data_dir: str) -> DataFrame:

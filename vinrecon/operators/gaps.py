@@ -125,3 +125,21 @@ def tracker_only_units(sources: Sources) -> DataFrame:
     return units.dropDuplicates(["vin", "unit_row_id"]).select(
         "unit_row_id", "vin", "unit_serial", "dealer_id", "unit_state", "installed_at",
         "last_report_at")
+
+
+def stale_tracker_units(sources: Sources, as_of, max_silence_days: int = 7) -> DataFrame:
+    """Active GPS units on vehicles in dealer stock that have not reported for
+    more than ``max_silence_days`` days before ``as_of`` (or never), for
+    battery and signal checks. Inactive units are left out; each unit row id
+    appears once. ``days_silent`` is null for a unit that never reported."""
+    in_stock = membership(sources, ["dms", "tracker"])
+    units = latest.keyed_rows(sources, "tracker").join(in_stock, "vin", "left_semi")
+    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    silent = F.datediff(F.to_date(as_of_col), F.to_date("last_report_at"))
+    stale = units.where((F.col("unit_state") != "INACTIVE")
+                        & (F.col("last_report_at").isNull()
+                           | (F.col("last_report_at") < as_of_col - F.make_dt_interval(
+                               F.lit(max_silence_days)))))
+    return stale.dropDuplicates(["vin", "unit_row_id"]).select(
+        "unit_row_id", "vin", "unit_serial", "dealer_id", "unit_state", "battery_pct",
+        "last_report_at", silent.cast("int").alias("days_silent"))
