@@ -37,7 +37,7 @@ def _report(spark: SparkSession, data_dir: str, profile: Profile, keep_records:
 def default_as_of(spark: SparkSession, data_dir: str) -> dt.datetime:
     """Run time used when none is given: the latest dealer-system export in
     the data, so that a rerun over the same tables gives the same document.
-    Parquet footers answer this without a full scan."""
+    It reads one column of the dealer-system feed."""
     value = (_sources(spark, data_dir).table("dms_stock").agg(F.max("exported_at")).first()[0])
     return value or dt.datetime(1970, 1, 1)
 
