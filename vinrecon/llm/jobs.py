@@ -7,13 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vinrecon.llm import byte_bpe, chunk_dedup, packing, simhash, toxicity
+from vinrecon.llm import byte_bpe, chunk_dedup, packing, sharding, simhash, substring_dedup, toxicity
 
 #: Public rank files in the folder that TOKENIZER_DIR names.
 MANY_LANGUAGES, ENGLISH = "byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.tiktoken"
 
 
-def _ranks(name: str) -> str:
+def ranks_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -45,7 +45,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again: token count and digests of ids and decoded text."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    path = _ranks(MANY_LANGUAGES)
+    path = ranks_file(MANY_LANGUAGES)
     return byte_bpe.decoded(byte_bpe.encoded(docs, path), path).select(
         F.col("id").alias("doc_id"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -54,4 +54,17 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document, or piece of a long one, in training sequences of 1024 tokens."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return packing.packed(docs, _ranks(ENGLISH)).withColumnRenamed("id", "doc_id")
+    return packing.packed(docs, ranks_file(ENGLISH)).withColumnRenamed("id", "doc_id")
+
+
+def shard_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard of every document, by extendible hashing, with at most 128 MB of text each."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return sharding.sharded(docs).withColumnRenamed("id", "doc_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, how many lie in repeated passages, and a digest of the rest."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return substring_dedup.without_repeats(docs).select(
+        F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
