@@ -22,6 +22,7 @@ from vinrecon.llm.scratch import numbered, stored
 
 #: Words that decide where a block may start.
 ANCHOR_WORDS = 8
+OFFSET_BITS = 63
 MIX = 0x9E3779B97F4A7C15
 
 
@@ -89,8 +90,12 @@ def _anchored_blocks(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _repeated(places: DataFrame, key: str) -> DataFrame:
-    """The keys that occur in more than one place, counted before they travel."""
-    return places.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
+    """The keys that occur in more than one place, counted before they travel.
+
+    They are stored, so that the join with their places is a plain one of two
+    tables, in which adaptive execution splits a very common key.
+    """
+    return stored(places.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key), "repeated")
 
 
 def _covered(size: int, starts: np.ndarray, window: int) -> np.ndarray:
@@ -101,41 +106,57 @@ def _covered(size: int, starts: np.ndarray, window: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
+def _bit(before: np.ndarray, window: int) -> np.ndarray:
+    """Bit for a window that starts ``before`` words ahead of its anchor."""
+    return before * OFFSET_BITS // window
+
+
 def _open_anchors(factors: DataFrame, window: int) -> DataFrame:
-    """``row_id, at, anchor, open``: open if some window over the anchor reaches beyond the factors."""
-    schema = {"row_id": pa.int64(), "at": pa.int32(), "anchor": pa.int64(), "open": pa.bool_()}
+    """``row_id, at, anchor, open``: which windows over the anchor reach beyond the factors.
+
+    A bit of ``open`` is set for each distance between the start of such a
+    window and the anchor.
+    """
+    schema = {"row_id": pa.int64(), "at": pa.int32(), "anchor": pa.int64(), "open": pa.int64()}
+    before = np.arange(window - min(ANCHOR_WORDS, window) + 1)
+    bits = np.int64(1) << _bit(before, window)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for row, size, at, anchor, blocks in zip(*(c.to_pylist() for c in batch.columns)):
-                outside = ~_covered(size, np.array(blocks, np.int64), window)
-                before = np.concatenate(([0], np.cumsum(outside)))
-                place, span = np.array(at), min(ANCHOR_WORDS, window)
-                reach = before[np.minimum(place + window, size)] - before[np.maximum(place + span - window, 0)]
-                rows += zip([row] * len(at), at, anchor, (reach > 0).tolist())
+                outside = np.cumsum(~_covered(size, np.array(blocks, np.int64), window))
+                sums = np.concatenate(([0], outside))
+                start = np.array(at)[:, None] - before
+                there = (start >= 0) & (start + window <= size)
+                start = np.where(there, start, 0)
+                reach = there & (sums[start + window] > sums[start])
+                rows += zip([row] * len(at), at, anchor, np.bitwise_or.reduce(reach * bits, axis=1).tolist())
             yield _table(schema, rows)
 
     return (factors.select("row_id", "size", "anchors.at", "anchors.anchor", "blocks")
-            .mapInArrow(run, "row_id long, at int, anchor long, open boolean"))
+            .mapInArrow(run, "row_id long, at int, anchor long, open long"))
 
 
 def _windows(texts: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
-    """``row_id, at, block``: every window that has one of its row's ``anchors``."""
+    """``row_id, at, block``: the windows that are open somewhere, in every place they occur."""
     schema = {"row_id": pa.int64(), "at": pa.int32(), "block": pa.binary()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in range(0, batch.num_rows, 500):
                 rows = []
-                for row, text, wanted in zip(*(c.slice(part, 500) for c in batch.columns)):
+                for row, text, at, wanted in zip(*(c.slice(part, 500) for c in batch.columns)):
                     words = Words(text.as_py())
                     anchor, _ = words.anchors(window)
-                    starts = np.flatnonzero(np.isin(anchor, wanted.as_py()))
+                    open_at = np.zeros(len(words), np.int64)
+                    open_at[at.as_py()] = wanted.as_py()
+                    bits = _bit(anchor - np.arange(len(anchor)), window)
+                    starts = np.flatnonzero(open_at[anchor] >> bits & 1)
                     rows += zip([row.as_py()] * len(starts), starts.tolist(), words.window_hashes(starts, window))
                 yield _table(schema, rows)
 
-    return (texts.join(anchors, "row_id").select("row_id", "text", "anchors")
+    return (texts.join(anchors, "row_id").select("row_id", "text", "anchors.at", "anchors.open")
             .mapInArrow(run, "row_id long, at int, block binary"))
 
 
@@ -160,8 +181,10 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.collect_list(F.struct("at", "anchor")).alias("anchors"),
         F.collect_list(F.when(F.col("again"), F.col("at"))).alias("blocks")), "factors")
     places = stored(_open_anchors(factors, window), "anchors")
-    edges = places.join(places.where("open").select("anchor").distinct(), "anchor")
-    ends = stored(_windows(plain, edges.groupBy("row_id").agg(F.collect_list("at").alias("anchors")), window), "windows")
+    wanted = stored(places.where("open <> 0").groupBy("anchor").agg(F.bit_or("open").alias("open")), "anchors")
+    edges = places.drop("open").join(wanted, "anchor").groupBy("row_id").agg(
+        F.collect_list(F.struct("at", "open")).alias("anchors"))
+    ends = stored(_windows(plain, edges, window), "windows")
     single = ends.join(_repeated(ends, "block"), "block").groupBy("row_id").agg(F.collect_list("at").alias("ends"))
     spans = (factors.select("row_id", "blocks").join(single, "row_id", "left")
              .select("row_id", F.concat("blocks", F.coalesce("ends", F.array().cast("array<int>"))).alias("starts")))
