@@ -100,7 +100,7 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     recipes = stored(_recipes(source, digest, seed), "recipes")
     best = F.min(F.struct((-F.col("length")).alias("shorter"), F.col("id").isNull().alias("nameless"),
                           "id", "row_id", "sha256"))
-    groups = recipes.groupBy("recipe").agg(best.alias("best"), F.count("*").alias("group_size"))
+    groups = stored(recipes.groupBy("recipe").agg(best.alias("best"), F.count("*").alias("group_size")), "groups")
     return recipes.select("row_id", "id", "recipe").join(groups, "recipe").select(
         "row_id", "id", F.col("best.id").alias("keep_id"), "group_size",
         (F.col("row_id") == F.col("best.row_id")).alias("kept"),

@@ -12,10 +12,10 @@ def _with_least_neighbour(pairs: DataFrame) -> DataFrame:
     """Add to each (node, other) the least of the node and all its neighbours.
 
     The minimum is aggregated on the map side before it meets the pairs again,
-    so a node with very many neighbours is an ordinary skewed join, which
-    adaptive execution splits.
+    and is stored, so a node with very many neighbours is an ordinary skewed
+    join of two tables, which adaptive execution splits.
     """
-    least = pairs.groupBy("node").agg(F.min("other").alias("least"))
+    least = stored(pairs.groupBy("node").agg(F.min("other").alias("least")), "components")
     joined = pairs.join(least, "node")
     return joined.withColumn("least", F.least("node", "least"))
 
