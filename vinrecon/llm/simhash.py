@@ -1,6 +1,6 @@
 """Near-duplicate documents by SimHash, found in a grid of per-segment bit counts.
 
-A fingerprint's 16 segments of 4 bits are mapped to their bit counts. One
+A fingerprint's 32 segments of 2 bits are mapped to their bit counts. One
 differing bit changes one count by one, so the Manhattan distance of two count
 vectors never exceeds the number of differing bits. Two vectors within distance
 2 share a grid point within distance 1 of both: joining each vector's own point
@@ -22,7 +22,7 @@ from vinrecon.llm.components import connected_components
 from vinrecon.llm.scratch import stored
 
 HASH_SEED = 42
-SEGMENTS = 16
+SEGMENTS = 32
 HASHES_AT_ONCE = 1 << 16
 #: Node numbers from here on stand for documents without an id.
 NO_ID = 1 << 62
@@ -68,18 +68,18 @@ def fingerprints(docs: DataFrame, id_column: str, text_column: str, shingle_word
 
 
 def _bit_counts(value: F.Column) -> F.Column:
-    """Bit count of each 4-bit segment, packed in the place of the segment."""
-    ones = F.lit(0x1111111111111111)
-    return sum((F.shiftrightunsigned(value, k).bitwiseAND(ones) for k in range(1, 4)),
-               value.bitwiseAND(ones))
+    """Bit count of each 2-bit segment, packed in the place of the segment."""
+    next_bit, low = F.shiftrightunsigned(value, 1), F.lit(0x5555555555555555)
+    both = value.bitwiseAND(next_bit).bitwiseAND(low)
+    return F.shiftleft(both, 1).bitwiseOR(value.bitwiseXOR(next_bit).bitwiseAND(low))
 
 
 def _grid_points(counts: F.Column) -> F.Column:
     """The vector's own grid point and those one step away in one segment."""
     def steps(segment: int) -> list[F.Column]:
-        one = F.lit(1 << (4 * segment))
-        own = F.shiftrightunsigned(counts, 4 * segment).bitwiseAND(F.lit(15))
-        return [F.when(own < 4, counts + one), F.when(own > 0, counts - one)]
+        own = F.shiftrightunsigned(counts, 2 * segment).bitwiseAND(F.lit(3))
+        zero_or_one, one_or_two = (counts.bitwiseXOR(F.shiftleft(F.lit(k).cast("long"), 2 * segment)) for k in (1, 3))
+        return [F.when(own < 2, zero_or_one), F.when(own > 0, one_or_two)]
 
     return F.array_compact(F.array(counts, *[s for k in range(SEGMENTS) for s in steps(k)]))
 
