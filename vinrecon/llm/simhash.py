@@ -97,10 +97,12 @@ def near_links(prints: DataFrame) -> DataFrame:
     Fingerprints that share no grid point with another are dropped first. Two
     of the rest differ in at most two bits exactly when some value is within
     one bit of both, so every such value links all fingerprints around it to
-    the least of them: right links only, and no more than members.
+    the least of them: right links only, and no more than members. The rows are
+    spread first, as each grows into many from a small table.
     """
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     at_point = Window.partitionBy("point")
-    close = (prints.select("fingerprint", "node", F.explode(_grid_points(_bit_counts(F.col("fingerprint")))).alias("point"))
+    close = (prints.repartition(tasks).select("fingerprint", "node", F.explode(_grid_points(_bit_counts(F.col("fingerprint")))).alias("point"))
              .withColumn("there", F.count("*").over(at_point)).where("there > 1")
              .groupBy("node").agg(F.min("fingerprint").alias("fingerprint")))
     around = Window.partitionBy("middle")

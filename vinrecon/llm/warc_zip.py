@@ -22,9 +22,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vinrecon.llm.scratch import stored
+
 WARC, INDEX = "archive/data.warc.gz", "indexes/data.cdx"
 #: Bytes of neighbouring records that are read at once.
 RANGE_BYTES = 4 << 20
+#: Ranges are dealt out to this many tasks at most.
+MOST_TASKS = 100_000
 #: A package is closed when it exceeds this.
 PACKAGE_BYTES = 1 << 30
 GZIP = 16 + zlib.MAX_WBITS
@@ -176,7 +180,8 @@ def records(archives: DataFrame) -> DataFrame:
                 yield _batch(rows)
 
     ranges = archives.select("archive").mapInArrow(locate, "archive string, start long, length long")
-    return ranges.repartition("archive", "start").mapInArrow(read, RECORD_SCHEMA)
+    ranges = stored(ranges, "ranges")
+    return ranges.repartition(min(ranges.count(), MOST_TASKS) or 1).mapInArrow(read, RECORD_SCHEMA)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
