@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding by dynamic programming over prefixes.
 
 Merging the lowest-ranked pair first gives each prefix of a byte string exactly
-one encoding, so it is enough to store the length of each prefix's last token.
+one encoding, so it is enough to store each prefix's last token.
 A token is the last one of a prefix if the vocabulary has it and plain merging
 keeps it apart from the last token of what comes before. Appending therefore
 never revises earlier work, and after an edit only the neighbourhood changes.
@@ -83,8 +83,8 @@ class PrefixEncoder:
         self._apart[pair] = known
         return known
 
-    def extend(self, data: bytes, last: list[int]) -> None:
-        """Complete ``last``, the last token's length for each prefix of ``data``."""
+    def extend(self, data: bytes, last: list[bytes]) -> None:
+        """Complete ``last``, the last token of each prefix of ``data``."""
         endings, apart = self._endings, self._apart
         for end in range(len(last) + 1, len(data) + 1):
             start = end
@@ -95,40 +95,39 @@ class PrefixEncoder:
                 if whole is None:
                     break
                 if whole:
-                    before = data[start - last[start - 1]:start] if start else b""
+                    before = last[start - 1] if start else b""
                     fits = apart.get((before, token))
                     if self.apart(before, token) if fits is None else fits:
-                        last.append(end - start)
+                        last.append(token)
                         break
 
-    def tokens(self, data: bytes, last: list[int]) -> list[int]:
-        """Ids of ``data``, read backwards from the stored lengths."""
-        ids, end = [], len(data)
+    def tokens(self, last: list[bytes]) -> list[int]:
+        """Ids of the data that ``last`` belongs to, read from its end."""
+        ids, end = [], len(last)
         while end:
-            ids.append(self.ranks[data[end - last[end - 1]:end]])
-            end -= last[end - 1]
+            ids.append(self.ranks[last[end - 1]])
+            end -= len(last[end - 1])
         return ids[::-1]
 
     def encode(self, data: bytes) -> list[int]:
-        last: list[int] = []
+        last: list[bytes] = []
         self.extend(data, last)
-        return self.tokens(data, last)
+        return self.tokens(last)
 
-    def edit(self, data: bytes, last: list[int], start: int, stop: int, new: bytes) -> tuple[bytes, list[int]]:
-        """Replace ``data[start:stop]`` by ``new``; returns the new data and lengths.
+    def edit(self, data: bytes, last: list[bytes], start: int, stop: int, new: bytes) -> tuple[bytes, list[bytes]]:
+        """Replace ``data[start:stop]`` by ``new``; returns the new data and last tokens.
 
-        Lengths before the edit stay. Behind it they are worked out anew until
+        Tokens before the edit stay. Behind it they are worked out anew until
         as many in a row as the longest token has bytes are as before and
-        belong to tokens clear of the edit: what follows is then unchanged.
+        clear of the edit: what follows is then unchanged.
         """
         edited, clear, same = data[:start] + new + data[stop:], start + len(new), 0
-        lengths = last[:start]
-        while len(lengths) < len(edited) and same < self.longest:
-            self.extend(edited[:len(lengths) + 1], lengths)
-            end = len(lengths)
-            old = end - clear + stop
-            same = same + 1 if end - lengths[-1] >= clear and last[old - 1] == lengths[-1] else 0
-        return edited, lengths + last[len(lengths) - clear + stop:]
+        tokens = last[:start]
+        while len(tokens) < len(edited) and same < self.longest:
+            self.extend(edited[:len(tokens) + 1], tokens)
+            end = len(tokens)
+            same = same + 1 if end - len(tokens[-1]) >= clear and last[end - clear + stop - 1] == tokens[-1] else 0
+        return edited, tokens + last[len(tokens) - clear + stop:]
 
 
 class _Pieces(dict):
@@ -144,7 +143,7 @@ class _Pieces(dict):
         self.encoder = encoder
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.encoder.encode(piece.encode()), "<u4").tobytes()
+        ids = b"".join([rank.to_bytes(4, "little") for rank in self.encoder.encode(piece.encode())])
         self[piece] = ids
         return ids
 
