@@ -16,6 +16,7 @@ judgement), each clean one for all of its words.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -35,7 +36,8 @@ WORD_PART = 32
 LANDMARKS = 400
 CLEAN_WORDS = 20_000
 ROUNDS = 4
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
+SPLIT_TOGETHER, JUDGED_TOGETHER = 200, 20_000
 SPACED = re.compile(r"(?<!\S)\w(?:[ .\-_*]\w(?!\w)){3,}")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -113,14 +115,14 @@ def _kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     slot = np.full(LETTERS ** ORDER, len(used), np.int32)
     slot[used] = np.arange(len(used))
     out = np.zeros((len(words), len(landmarks)))
-    for at in range(0, len(words), 500):
-        row, number, value = _features(words[at:at + 500])
+    for at in range(0, len(words), 100):
+        row, number, value = _features(words[at:at + 100])
         known = slot[number] < len(used)
         order = np.argsort(row[known], kind="stable")
         row, number, value = (x[known][order] for x in (row, number, value))
         if len(row):
             first = np.flatnonzero(np.diff(row, prepend=-1))
-            out[at + row[first]] = np.add.reduceat(table[slot[number]] * value[:, None], first)
+            out[at + row[first]] = np.add.reduceat(table[slot[number]] * value[:, None].astype(np.float32), first)
     return out
 
 
@@ -239,18 +241,25 @@ def labelled_words(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(few, "id")
     found = texts.select("text", "toxic").mapInArrow(run, "words array<string>, toxic int")
-    return [(set(row.words), row.toxic) for row in found.toLocalIterator()]
+    return [(set(map(sys.intern, row.words)), row.toxic) for row in found.toLocalIterator()]
 
 
-def _scores(texts: list[str | None], model: ToxicityModel, seen: dict[str, float]) -> np.ndarray:
-    """Score of each text: that of its worst word; texts without words get the least."""
-    words = [words_of(t) for t in texts]
-    if len(seen) > CACHED_WORDS:
-        seen.clear()
-    new = list({w for own in words for w in own if w not in seen})
-    for at in range(0, len(new), 50_000):
-        seen.update(zip(new[at:at + 50_000], model.word_scores(new[at:at + 50_000]).tolist()))
-    return model.probability(np.array([max(map(seen.__getitem__, own), default=-np.inf) for own in words]))
+def _scores(texts: pa.Array, model: ToxicityModel, seen: dict[str, float]) -> np.ndarray:
+    """Score of each text: that of its worst word; texts without words get the least.
+
+    Texts are split a few at a time: their words take much more room than they do.
+    """
+    worst = np.full(len(texts), -np.inf)
+    for start in range(0, len(texts), SPLIT_TOGETHER):
+        words = [words_of(t) for t in texts.slice(start, SPLIT_TOGETHER).to_pylist()]
+        if len(seen) > CACHED_WORDS:
+            seen.clear()
+        new = list({w for own in words for w in own if w not in seen})
+        for at in range(0, len(new), JUDGED_TOGETHER):
+            some = new[at:at + JUDGED_TOGETHER]
+            seen.update(zip(some, model.word_scores(some).tolist()))
+        worst[start:start + len(words)] = [max(map(seen.__getitem__, own), default=-np.inf) for own in words]
+    return model.probability(worst)
 
 
 def scored(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -264,7 +273,7 @@ def scored(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", tex
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, float] = {}
         for batch in batches:
-            score = _scores(batch.column(1).to_pylist(), shared.value, seen)
+            score = _scores(batch.column(1), shared.value, seen)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(score), pa.array((score >= FLAGGED).astype(np.int32))],
                 names=["id", "score", "predicted"])
@@ -281,7 +290,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "tex
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, float] = {}
         for batch in batches:
-            score = _scores(batch.column(place).to_pylist(), shared.value, seen)
+            score = _scores(batch.column(place), shared.value, seen)
             yield batch.filter(pa.array(score < FLAGGED))
 
     return docs.mapInArrow(run, docs.schema)
