@@ -18,6 +18,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vinrecon.llm.scratch import sliced
+
 #: How a text is split before encoding; white space means the Unicode property.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
@@ -160,7 +162,7 @@ def encoded(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_co
         if ranks_path not in _Pieces.shared:
             _Pieces.shared[ranks_path] = _Pieces(PrefixEncoder(ranks.value))
         pieces, split = _Pieces.shared[ranks_path], regex.compile(PATTERN).findall
-        for batch in batches:
+        for batch in sliced(batches):
             ids = []
             for text in batch.column(1):
                 ids.append(b"".join(map(pieces.__getitem__, split(text.as_py() or ""))))
@@ -178,7 +180,7 @@ def decoded(tokens: DataFrame, ranks_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = {rank: data for data, rank in ranks.value.items()}.__getitem__
-        for batch in batches:
+        for batch in sliced(batches):
             texts = [b"".join(map(token, np.frombuffer(ids.as_py(), "<u4").tolist())) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              names=["id", "ids", "decoded"])

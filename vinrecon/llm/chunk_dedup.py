@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vinrecon.llm.scratch import numbered, stored
+from vinrecon.llm.scratch import numbered, sliced, stored
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 #: Bytes of a chunk: least, most, and (as bits) the usual distance between cuts.
@@ -54,7 +54,7 @@ def chunk_digest(chunk: bytes, seed: int) -> bytes:
 
 def _recipes(docs: DataFrame, digest: Callable[[bytes, int], bytes], seed: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             texts = [normalise(t.as_py()) for t in batch.column(3)]
             recipes = [b"".join(digest(c, seed) for c in chunks(t)) for t in texts]
             hashes = [hashlib.sha256(t).digest() for t in texts]
@@ -68,7 +68,7 @@ def _recipes(docs: DataFrame, digest: Callable[[bytes, int], bytes], seed: int)
 def _ambiguous(docs: DataFrame, digest: Callable[[bytes, int], bytes], seed: int) -> DataFrame:
     """Identifiers that stand for more than one chunk content."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             found = {c for t in batch.column(0) for c in chunks(normalise(t.as_py()))}
             yield pa.RecordBatch.from_arrays(
                 [pa.array([digest(c, seed) for c in found], pa.binary()), pa.array(found, pa.binary())],

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinrecon.llm.byte_bpe import PATTERN, read_ranks
-from vinrecon.llm.scratch import stored
+from vinrecon.llm.scratch import sliced, stored
 
 #: Documents ranked together within one length.
 RANKED_TOGETHER = 100_000
@@ -95,7 +95,7 @@ def pieces(docs: DataFrame, ranks_path: str, capacity: int, end_id: int,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={})
-        for batch in batches:
+        for batch in sliced(batches):
             rows = []
             for row, own, text in zip(*(batch.column(k).to_pylist() for k in range(3))):
                 ids = np.append(tokens.encode_to_numpy(text or "", disallowed_special=()), end_id).astype("<u4")
@@ -138,7 +138,7 @@ def packed(docs: DataFrame, ranks_path: str, capacity: int = 1024, end_id: int =
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = places[:, 0] << 48 | places[:, 1]
-        for batch in batches:
+        for batch in sliced(batches):
             length, rank = (batch.column(k).to_numpy() for k in (3, 5))
             _, first, per_bin, sequence, offset = places[np.searchsorted(keys, length << 48 | rank, "right") - 1].T
             sequence = sequence + (rank - first) // per_bin

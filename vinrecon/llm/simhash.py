@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinrecon.llm.components import connected_components
-from vinrecon.llm.scratch import stored
+from vinrecon.llm.scratch import sliced, stored
 
 HASH_SEED = 42
 SEGMENTS = 32
@@ -56,7 +56,7 @@ def fingerprints(docs: DataFrame, id_column: str, text_column: str, shingle_word
     """``id, fingerprint`` of every row, the fingerprint as a signed long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             prints = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column(1)),
                                  np.uint64, batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))],

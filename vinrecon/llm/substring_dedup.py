@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vinrecon.llm.scratch import numbered, stored
+from vinrecon.llm.scratch import numbered, sliced, stored
 
 #: Words that decide where a block may start.
 ANCHOR_WORDS = 8
@@ -72,19 +72,18 @@ def _anchored_blocks(texts: DataFrame, window: int) -> DataFrame:
     schema = {"row_id": pa.int64(), "size": pa.int32(), "at": pa.int32(), "anchor": pa.int64(), "block": pa.binary()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in range(0, batch.num_rows, 500):
-                rows = []
-                for row, text in zip(*(c.slice(part, 500) for c in batch.columns)):
-                    words = Words(text.as_py())
-                    if len(words) < window:
-                        continue
-                    anchor, hashes = words.anchors(window)
-                    at = np.unique(anchor)
-                    full = at[at + window <= len(words)]
-                    blocks = words.window_hashes(full, window) + [None] * (len(at) - len(full))
-                    rows += zip([row.as_py()] * len(at), [len(words)] * len(at), at.tolist(), hashes[at].view(np.int64).tolist(), blocks)
-                yield _table(schema, rows)
+        for batch in sliced(batches):
+            rows = []
+            for row, text in zip(*batch.columns):
+                words = Words(text.as_py())
+                if len(words) < window:
+                    continue
+                anchor, hashes = words.anchors(window)
+                at = np.unique(anchor)
+                full = at[at + window <= len(words)]
+                blocks = words.window_hashes(full, window) + [None] * (len(at) - len(full))
+                rows += zip([row.as_py()] * len(at), [len(words)] * len(at), at.tolist(), hashes[at].view(np.int64).tolist(), blocks)
+            yield _table(schema, rows)
 
     return texts.mapInArrow(run, "row_id long, size int, at int, anchor long, block binary")
 
@@ -122,7 +121,7 @@ def _open_anchors(factors: DataFrame, window: int) -> DataFrame:
     bits = np.int64(1) << _bit(before, window)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             rows = []
             for row, size, at, anchor, blocks in zip(*(c.to_pylist() for c in batch.columns)):
                 outside = np.cumsum(~_covered(size, np.array(blocks, np.int64), window))
@@ -143,18 +142,17 @@ def _windows(texts: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
     schema = {"row_id": pa.int64(), "at": pa.int32(), "block": pa.binary()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in range(0, batch.num_rows, 500):
-                rows = []
-                for row, text, at, wanted in zip(*(c.slice(part, 500) for c in batch.columns)):
-                    words = Words(text.as_py())
-                    anchor, _ = words.anchors(window)
-                    open_at = np.zeros(len(words), np.int64)
-                    open_at[at.as_py()] = wanted.as_py()
-                    bits = _bit(anchor - np.arange(len(anchor)), window)
-                    starts = np.flatnonzero(open_at[anchor] >> bits & 1)
-                    rows += zip([row.as_py()] * len(starts), starts.tolist(), words.window_hashes(starts, window))
-                yield _table(schema, rows)
+        for batch in sliced(batches):
+            rows = []
+            for row, text, at, wanted in zip(*batch.columns):
+                words = Words(text.as_py())
+                anchor, _ = words.anchors(window)
+                open_at = np.zeros(len(words), np.int64)
+                open_at[at.as_py()] = wanted.as_py()
+                bits = _bit(anchor - np.arange(len(anchor)), window)
+                starts = np.flatnonzero(open_at[anchor] >> bits & 1)
+                rows += zip([row.as_py()] * len(starts), starts.tolist(), words.window_hashes(starts, window))
+            yield _table(schema, rows)
 
     return (texts.join(anchors, "row_id").select("row_id", "text", "anchors.at", "anchors.open")
             .mapInArrow(run, "row_id long, at int, block binary"))
@@ -190,7 +188,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
              .select("row_id", F.concat("blocks", F.coalesce("ends", F.array().cast("array<int>"))).alias("starts")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             counts, removed, kept = [], [], []
             for text, starts in zip(batch.column(2).to_pylist(), batch.column(3)):
                 words = (text or b"").split()

@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vinrecon.llm.scratch import sliced
+
 #: Letters of a compared sequence, letters it may span, and the price of each letter spanned.
 ORDER, SPAN, DECAY = 4, 7, 0.7
 #: Codes 1 to 31 stand for letters; 0 is the gap between words.
@@ -234,7 +236,7 @@ def labelled_words(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     few = F.broadcast(picked[0].unionByName(picked[1]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             words = [sorted(words_of(t)) for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.list_(pa.string())), batch.column(1)],
                                              names=["words", "toxic"])
@@ -272,7 +274,7 @@ def scored(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, float] = {}
-        for batch in batches:
+        for batch in sliced(batches):
             score = _scores(batch.column(1), shared.value, seen)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(score), pa.array((score >= FLAGGED).astype(np.int32))],
@@ -289,7 +291,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, float] = {}
-        for batch in batches:
+        for batch in sliced(batches):
             score = _scores(batch.column(place), shared.value, seen)
             yield batch.filter(pa.array(score < FLAGGED))
 

@@ -22,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vinrecon.llm.scratch import stored
+from vinrecon.llm.scratch import sliced, stored
 
 WARC, INDEX = "archive/data.warc.gz", "indexes/data.cdx"
 #: Bytes of neighbouring records that are read at once.
@@ -157,7 +157,7 @@ def records(archives: DataFrame) -> DataFrame:
     give no rows; a damaged one stops the run.
     """
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             for archive in batch.column(0).to_pylist():
                 ranges = list(record_ranges(*_opened(archive)))
                 yield pa.RecordBatch.from_arrays(
@@ -165,7 +165,7 @@ def records(archives: DataFrame) -> DataFrame:
                      *(pa.array([r[k] for r in ranges], pa.int64()) for k in (0, 1))], names=["archive", "start", "length"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             for archive, start, length in zip(*(c.to_pylist() for c in batch.columns)):
                 read_at, _ = _opened(archive)
                 rows = []
@@ -251,7 +251,7 @@ def package_pages(pages: DataFrame, folder: str, date: str, least_bytes: int = 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         package, done = None, []
-        for batch in batches:
+        for batch in sliced(batches):
             for page_id, url, html, sha1, latest in zip(*batch.columns):
                 package = package or _Package(folder)
                 page, latest = page_id.as_py(), latest.as_py()
