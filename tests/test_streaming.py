@@ -12,7 +12,7 @@ from vinrecon.profiles import FIVE_SOURCE
 from vinrecon.sources.feeds import read_table, table_path
 from vinrecon.sources.schemas import report_schema
 from vinrecon.streaming import jobs as sj
-from vinrecon.streaming.upsert import UpsertLog
+from vinrecon.streaming.upsert import ForeignCheckpoint, UpsertLog
 
 TABLES = ("dms_stock", "web_listings", "gps_units", "oem_allocations", "floorplan_notes",
           "vin_master")
@@ -84,21 +84,25 @@ def test_restart_resumes_without_loss_or_double_counting(spark, arriving, tmp_pa
           jobs.presence_flags(spark, root))
 
 
-def test_replayed_batch_changes_nothing(spark, tmp_path):
-    log = UpsertLog(spark, str(tmp_path / "log"), "vin", sj.LISTING_LATEST_SCHEMA)
-    rows = spark.createDataFrame(
-        [("V1", 100, 5, None, 1), ("V2", None, None, None, 2)],
-        "vin string, list_price int, age_days int, updated_at timestamp_ntz, update_count long")
-    assert log.write_batch(rows, 0) is True
-    changed = spark.createDataFrame([("V1", 90, 6, None, 2)],
-                                    "vin string, list_price int, age_days int, "
-                                    "updated_at timestamp_ntz, update_count long")
-    assert log.write_batch(changed, 1) is True
-    assert log.write_batch(rows, 1) is False
-    got = {r.vin: (r.list_price, r.update_count) for r in log.current().collect()}
-    assert {k: (float(p) if p is not None else None, c) for k, (p, c) in got.items()} == {
-        "V1": (90.0, 2), "V2": (None, 2)}
-    assert {r.vin: r.update_count for r in log.current(up_to=0).collect()} == {"V1": 1, "V2": 2}
+def test_crash_after_the_write_and_foreign_checkpoint(spark, arriving, tmp_path, monkeypatch):
+    """A stream that dies between writing a batch and committing it goes on at the next start."""
+    root, _ = arriving
+    places = sj.StreamLocations(str(tmp_path / "ck"), str(tmp_path / "table"))
+    write = UpsertLog.write_batch
+
+    def write_and_die(self, rows, batch_id):
+        write(self, rows, batch_id)
+        raise RuntimeError("stopped after the write")
+
+    monkeypatch.setattr(UpsertLog, "write_batch", write_and_die)
+    with pytest.raises(Exception, match="stopped after the write"):
+        sj.start_listing_latest(spark, root, places, available_now=True).awaitTermination()
+    monkeypatch.setattr(UpsertLog, "write_batch", write)
+    sj.start_listing_latest(spark, root, places, available_now=True).awaitTermination()
+    _same(sj.maintained_table(spark, places, sj.LISTING_LATEST_SCHEMA),
+          jobs.listing_latest(spark, root).drop("listing_id", "dealer_id"))
+    with pytest.raises(ForeignCheckpoint):
+        sj.start_listing_latest(spark, root, sj.StreamLocations(str(tmp_path / "new"), places.table), available_now=True)
 
 
 def test_registered_stream_jobs_match_batch(spark, small_dir):

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vinrecon.operators import audit, gaps, latest, metrics, stores
+from vinrecon.operators import audit, gaps, history, latest, metrics, stores
 from vinrecon.operators import reconcile as rec
 from vinrecon.plans import refresh as refresh_plan
 from vinrecon.plans import snapshot, storage
@@ -58,11 +59,12 @@ def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_feeds(_sources(spark, data_dir))
 
 
-def feed_key_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_key_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Feed rows with no usable key; their whole rows are also written to a
-    quarantine table per feed under the shared work folder."""
+    quarantine table per feed under ``location``, by default the one that the
+    refresh uses."""
     sources = _sources(spark, data_dir)
-    location = f"{storage.new_run_folder(spark, 'quarantine')}"
+    location = location or _locations(spark, data_dir, FIVE_SOURCE)["quarantine_location"]
     refresh_plan.write_quarantine(spark, sources, list(FIVE_SOURCE.feeds), location)
     return key_quarantine(sources)
 
@@ -291,6 +293,51 @@ def floorplan_principal_at_risk(spark: SparkSession, data_dir: str) -> DataFrame
     return stores.floorplan_principal_at_risk(_sources(spark, data_dir))
 
 
+# History ----------------------------------------------------------------------
+
+def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.price_change_history(_sources(spark, data_dir))
+
+
+def transfer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.transfer_history(_sources(spark, data_dir))
+
+
+def vin_master_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.vin_master_gaps(_sources(spark, data_dir))
+
+
+def dealer_aging_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.dealer_aging_by_store(_sources(spark, data_dir))
+
+
+def report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the reports and their derived views readable by name in this session's SQL.
+
+    Both reports are stored once, and the views read them. Returns each view's
+    name, its rows and the vehicles they stand for.
+    """
+    report = _stored_report(spark, data_dir, FOUR_SOURCE)
+    sources = _sources(spark, data_dir)
+    views = {
+        "exception_report": report,
+        "exception_summary": metrics.exception_summary(report),
+        "critical_exceptions": metrics.critical(report),
+        "combination_matrix": metrics.combination_matrix(report, FOUR_SOURCE.flag_columns),
+        "not_marketed": gaps.not_marketed(sources),
+        "no_tracking": gaps.no_tracking(sources),
+        "oem_not_received": gaps.oem_not_received(sources),
+        "exception_report_5": _stored_report(spark, data_dir, FIVE_SOURCE),
+    }
+    counts = []
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+        vehicles = F.coalesce(F.sum("vehicle_count"), F.lit(0)) if "vehicle_count" in view.columns else F.count("*")
+        counts.append(spark.table(name).agg(F.count("*").alias("row_count"), vehicles.alias("vehicle_count"))
+                      .select(F.lit(name).alias("view_name"), "row_count", "vehicle_count"))
+    return reduce(DataFrame.unionByName, counts)
+
+
 # Audits -----------------------------------------------------------------------
 
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:

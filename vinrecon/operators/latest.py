@@ -5,13 +5,14 @@ system, every repricing of a listing, re-allocations at the factory, old and
 new financing notes. These operators keep the record that wins a stated
 order, using ``max`` over a struct led by the ordering keys inside a
 ``groupBy("vin")``. That is a partial aggregate, so repeated keys are folded on
-the map side before the one shuffle. Counts of distinct records are taken in
-the same aggregate; repeated deliveries of one row id count once.
+the map side before the shuffle. Counts of distinct records are taken from
+narrow (vin, row id) pairs and joined by vin, so whole records are never
+shuffled to be counted; repeated deliveries of one row id count once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinrecon.functions.keys import clean_code, clean_key
@@ -26,15 +27,19 @@ def keyed_rows(sources: Sources, feed: str) -> DataFrame:
     return df.withColumn("vin", clean_key("vin")).where(F.col("vin").isNotNull())
 
 
+def _latest_with_count(rows: DataFrame, record: Column, row_id: str, count: str) -> DataFrame:
+    """Per vehicle, the greatest ``record`` as ``r`` and its number of distinct row ids."""
+    newest = rows.groupBy("vin").agg(F.max(record).alias("r"))
+    pairs = rows.select("vin", row_id).distinct()
+    return newest.join(pairs.groupBy("vin").agg(F.count(row_id).alias(count)), "vin")
+
+
 def dms_latest_record(sources: Sources) -> DataFrame:
     """Per vehicle, the dealer-system record greatest by (updated_at,
     stock_row_id), null times lowest, with every attribute as stored and the
     number of distinct stock records."""
     rows = keyed_rows(sources, "dms")
-    agg = rows.groupBy("vin").agg(
-        F.max(F.struct(*[F.col(c) for c in DMS_RECORD])).alias("r"),
-        F.count_distinct("stock_row_id").alias("record_count"),
-    )
+    agg = _latest_with_count(rows, F.struct(*[F.col(c) for c in DMS_RECORD]), "stock_row_id", "record_count")
     return agg.select(
         "vin", "r.stock_row_id", "r.dealer_id", "r.stock_no", "r.make", "r.model",
         "r.model_year", "r.new_used", "r.unit_cost", "r.updated_at",
@@ -47,10 +52,7 @@ def listing_latest(sources: Sources) -> DataFrame:
     age_days, each descending with nulls last. Arrival time plays no part, so
     a late, older update never wins over a newer one."""
     rows = keyed_rows(sources, "listing")
-    agg = rows.groupBy("vin").agg(
-        F.max(F.struct(*[F.col(c) for c in LISTING_STATE])).alias("r"),
-        F.count_distinct("listing_row_id").alias("update_count"),
-    )
+    agg = _latest_with_count(rows, F.struct(*[F.col(c) for c in LISTING_STATE]), "listing_row_id", "update_count")
     return agg.select(
         "vin", "r.list_price", "r.age_days", "r.updated_at", "r.listing_id", "r.dealer_id",
         F.col("update_count").cast("bigint").alias("update_count"),
@@ -65,10 +67,7 @@ def latest_allocation(sources: Sources) -> DataFrame:
     rec = F.struct("allocated_at", "allocation_id", "order_no",
                    clean_code("dealer_code").alias("dealer_code"), "alloc_status", "eta",
                    "make", "model", "model_year")
-    agg = rows.groupBy("vin").agg(
-        F.max(rec).alias("r"),
-        F.count_distinct("allocation_id").alias("allocations"),
-    )
+    agg = _latest_with_count(rows, rec, "allocation_id", "allocations")
     return agg.select(
         "vin", "r.allocation_id", "r.order_no", "r.dealer_code", "r.alloc_status", "r.eta",
         "r.make", "r.model", "r.model_year",

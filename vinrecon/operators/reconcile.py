@@ -30,11 +30,10 @@ DMS_RECORD = ("updated_at", "stock_row_id", "dealer_id", "stock_no", "make", "mo
 #: Fields of the listing state kept per vehicle; the first three order it.
 LISTING_STATE = ("updated_at", "list_price", "age_days", "listing_id", "dealer_id")
 
-
-def dms_record(df: DataFrame) -> Column:
-    """Struct whose ``max`` is the latest record: greatest (updated_at,
-    stock_row_id), a null updated_at lowest (struct ordering puts nulls first)."""
-    return F.struct(*[F.col(c) for c in DMS_RECORD])
+#: What the report itself needs of both, ordering fields included.
+REPORT_FIELDS = {"dms_rec": ("updated_at", "stock_row_id", "make", "model", "model_year"),
+                 "lst_rec": ("updated_at", "list_price", "age_days")}
+ALL_FIELDS = {"dms_rec": DMS_RECORD, "lst_rec": LISTING_STATE}
 
 
 def listing_state(df: DataFrame) -> Column:
@@ -51,25 +50,23 @@ def _feed_names(profile: Profile | None, feeds: Iterable[str] | None,
     return ordered + ([UNIVERSE.name] if use_universe else [])
 
 
-def _presence_rows(sources: Sources, names: list[str], attributes: bool) -> DataFrame:
+def _presence_rows(sources: Sources, names: list[str],
+                   fields: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Union of ``(vin, bit[, dms_rec, lst_rec])`` over the keyed rows of ``names``.
 
     The record columns are only built for the feeds among ``names``; their
     types come from the declared schemas, so other tables are never read."""
-    rec_types = {}
-    if attributes:
-        if DMS.name in names:
-            rec_types["dms_rec"] = (DMS.name, dms_record, _struct_type(DMS_RECORD, DMS.table))
-        if LISTING.name in names:
-            rec_types["lst_rec"] = (LISTING.name, listing_state,
-                                    _struct_type(LISTING_STATE, LISTING.table))
+    owners = {"dms_rec": DMS, "lst_rec": LISTING}
+    records = {col: own for col, own in (fields or {}).items() if owners[col].name in names}
     frames = []
     for name in names:
         feed = ALL_SOURCES[name]
         df = sources.feed(feed)
         cols = [clean_key("vin").alias("vin"), F.lit(feed.bit).alias("bit")]
-        for col, (owner, build, dtype) in rec_types.items():
-            cols.append(build(df).alias(col) if name == owner else F.lit(None).cast(dtype).alias(col))
+        for col, own in records.items():
+            value = (F.struct(*own) if feed == owners[col]
+                     else F.lit(None).cast(_struct_type(own, owners[col].table)))
+            cols.append(value.alias(col))
         frames.append(df.select(*cols).where(F.col("vin").isNotNull()))
     out = frames[0]
     for f in frames[1:]:
@@ -91,7 +88,7 @@ def key_universe(sources: Sources, feeds: Iterable[str] | None = None,
                  universe: bool = True) -> DataFrame:
     """Every clean key known to ``feeds`` (and the VIN master), once."""
     names = _feed_names(None, feeds, universe)
-    return _presence_rows(sources, names, attributes=False).select("vin").distinct()
+    return _presence_rows(sources, names).select("vin").distinct()
 
 
 def presence_flags(sources: Sources, profile: Profile | None = None,
@@ -102,7 +99,7 @@ def presence_flags(sources: Sources, profile: Profile | None = None,
     other columns say; the VIN master adds keys and sets no flag.
     """
     names = _feed_names(profile, feeds, universe)
-    grouped = (_presence_rows(sources, names, attributes=False)
+    grouped = (_presence_rows(sources, names)
                .groupBy("vin").agg(F.bit_or("bit").cast("int").alias("mask")))
     return grouped.select("vin", *_flag_columns(names), "mask")
 
@@ -118,18 +115,19 @@ def attribute_enrichment(sources: Sources, profile: Profile | None = None,
     are kept as ``dms_rec`` and ``lst_rec`` for callers that need more fields.
     """
     names = _feed_names(profile, feeds, universe)
+    fields = ALL_FIELDS if keep_records else REPORT_FIELDS
     aggs = [F.bit_or("bit").cast("int").alias("mask")]
     if DMS.name in names:
         aggs.append(F.max("dms_rec").alias("dms_rec"))
     if LISTING.name in names:
         aggs.append(F.max("lst_rec").alias("lst_rec"))
-    grouped = _presence_rows(sources, names, attributes=True).groupBy("vin").agg(*aggs)
+    grouped = _presence_rows(sources, names, fields).groupBy("vin").agg(*aggs)
     # A profile without the dealer system or the listing feed has null attributes.
     if DMS.name not in names:
-        grouped = grouped.withColumn("dms_rec", F.lit(None).cast(_struct_type(DMS_RECORD, DMS.table)))
+        grouped = grouped.withColumn("dms_rec", F.lit(None).cast(_struct_type(fields["dms_rec"], DMS.table)))
     if LISTING.name not in names:
         grouped = grouped.withColumn(
-            "lst_rec", F.lit(None).cast(_struct_type(LISTING_STATE, LISTING.table)))
+            "lst_rec", F.lit(None).cast(_struct_type(fields["lst_rec"], LISTING.table)))
     cols = ["vin", *_flag_columns(names),
             F.col("dms_rec.make").alias("make"),
             F.col("dms_rec.model").alias("model"),

@@ -11,9 +11,10 @@ Order of work, and what each step guarantees:
    back. Reading it back cuts the lineage, so an executor lost later costs a
    re-read of the stored report rather than a recomputation from the feeds,
    and it makes every snapshot section see the same rows.
-4. The snapshot is written to staging and renamed over the published
-   document in one step. Until then, readers see the previous document.
-5. The new report version becomes current; the totals row is returned.
+4. The snapshot is written to staging, and the new report version becomes
+   current.
+5. Last of all, the staged document takes the place of the published one in one
+   step. Until then, and after any failure, readers see the previous document.
 
 A run that stops anywhere leaves only unreferenced staging folders and
 versions behind, so rerunning from scratch publishes the same document.
@@ -22,6 +23,7 @@ versions behind, so rerunning from scratch publishes the same document.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 import warnings
 from collections.abc import Callable
 
@@ -67,8 +69,11 @@ def refresh(spark: SparkSession, data_dir: str, profile: Profile, as_of: dt.date
         snap = snapshot.snapshot_four_source(spark, stored, as_of, profile)
     else:
         snap = snapshot.snapshot_five_source(spark, stored, as_of, profile)
-    published = snapshot.publish(spark, snapshot.to_json_document(snap), publish_location)
+    document = snapshot.write_document(spark, snapshot.to_json_document(snap),
+                                       f"{publish_location.rstrip('/')}/_staging/{uuid.uuid4().hex}")
     storage.commit_version(spark, report_location, version)
+    published = f"{publish_location.rstrip('/')}/{snapshot.DOCUMENT_NAME}"
+    storage.replace_file(spark, document, published)
     if after_publish is not None:
         try:
             after_publish(published)

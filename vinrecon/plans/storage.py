@@ -5,14 +5,15 @@ That folder is the session's ``spark.checkpoint.dir``; only a local-mode
 session without one gets a private temporary folder, since there the driver
 and the executors share one machine.
 
-Publishing never deletes: a new document is written to a staging file and
-then renamed over the published one with ``Rename.OVERWRITE``, which is a
-single atomic rename on HDFS and on local disks. Versioned tables are folders
-next to a small ``_CURRENT`` pointer file that is swapped the same way.
+Publishing never deletes: a new document is written to a staging file and then
+takes the place of the published one in a single step (see ``replace_file``).
+Versioned tables are folders next to a small ``_CURRENT`` pointer file that is
+swapped the same way.
 """
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -85,18 +86,28 @@ def part_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
 
 
 def replace_file(spark: SparkSession, source: str, target: str) -> None:
-    """Move ``source`` onto ``target`` in one atomic rename, replacing any
-    existing ``target``. Both must be on the same file system."""
+    """Put the finished file ``source`` in the place of ``target`` in one step.
+
+    On a local disk that is a plain rename, on HDFS an overwriting one. Object
+    stores show an object only once it is written whole, so there the content
+    is written over the old object. Both must be on the same file system.
+    """
     jvm = _jvm(spark)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     src, dst = _path(spark, source), _path(spark, target)
     fs = dst.getFileSystem(conf)
     fs.mkdirs(dst.getParent())
-    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(), conf)
-    rename = jvm.org.apache.hadoop.fs.Options.Rename
-    opts = spark.sparkContext._gateway.new_array(rename, 1)
-    opts[0] = rename.OVERWRITE
-    fc.rename(src, dst, opts)
+    scheme = fs.getUri().getScheme()
+    if scheme == "file":
+        os.replace(src.toUri().getPath(), dst.toUri().getPath())
+    elif scheme == "hdfs":
+        fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(), conf)
+        rename = jvm.org.apache.hadoop.fs.Options.Rename
+        opts = spark.sparkContext._gateway.new_array(rename, 1)
+        opts[0] = rename.OVERWRITE
+        fc.rename(src, dst, opts)
+    else:
+        jvm.org.apache.hadoop.io.IOUtils.copyBytes(fs.open(src), fs.create(dst, True), conf, True)
 
 
 def write_text_file(spark: SparkSession, location: str, text: str) -> None:

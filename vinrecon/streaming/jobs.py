@@ -11,8 +11,8 @@ update mode, emits each changed vehicle's full row per micro-batch; the rows
 are upserted by key into an :class:`~vinrecon.streaming.upsert.UpsertLog`.
 
 Restarting a query with the same checkpoint folder resumes from the last
-committed offsets and state; the batch-keyed upsert log makes a replayed
-micro-batch a no-op, so there is neither loss nor double counting.
+committed offsets and state; a replayed micro-batch takes the place of its
+first attempt in the upsert log, so there is neither loss nor double counting.
 
 Each ``start_*`` function starts a long-running query; the functions named
 after the result run the query over all data present (``availableNow``) and
@@ -113,7 +113,10 @@ class StreamLocations:
 
 def _start(changes: DataFrame, log: UpsertLog, locations: StreamLocations, name: str,
            available_now: bool, processing_time: str | None, after_batch=None) -> StreamingQuery:
+    log.claim(locations.checkpoint)
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        log.claim(locations.checkpoint)
         log.write_batch(batch, batch_id)
         if after_batch is not None:
             after_batch(batch_id)

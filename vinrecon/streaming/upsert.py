@@ -8,10 +8,12 @@ costs only its changed keys, never a rewrite of the whole table.
 
 Exactly-once under retries: a micro-batch's rows go to a fresh attempt
 folder, and only then is a small commit marker named after the batch id
-written, in one atomic rename. Readers see only committed attempts. When
-Spark replays a batch after a failure, the marker already exists and the
-write is skipped; an attempt that died before its marker is never read.
-Nothing is deleted.
+written, in one step. Readers see only committed attempts. When Spark replays
+a batch after a failure, it is evaluated and written again, as the state store
+requires, and its marker then names the new attempt. Nothing is deleted.
+
+A table belongs to one checkpoint: batch ids mean nothing under another, so a
+query with a different checkpoint is refused.
 
 :class:`VersionedTable` holds small derived tables (a status summary) that
 are replaced as a whole after each micro-batch, through a pointer swap.
@@ -19,6 +21,7 @@ are replaced as a whole after each micro-batch, through a pointer swap.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +37,10 @@ def _marker_name(batch_id: int) -> str:
     return f"{batch_id:020d}"
 
 
+class ForeignCheckpoint(ValueError):
+    """A maintained table was given to a query with another checkpoint."""
+
+
 class UpsertLog:
     """A table keyed by ``key``, upserted by micro-batches at ``location``."""
 
@@ -50,20 +57,24 @@ class UpsertLog:
     def committed_batches(self) -> list[int]:
         return [int(n) for n in storage.list_names(self.spark, self._commits) if n.isdigit()]
 
-    def is_committed(self, batch_id: int) -> bool:
-        return storage.exists(self.spark, f"{self._commits}/{_marker_name(batch_id)}")
-
-    def write_batch(self, rows: DataFrame, batch_id: int) -> bool:
-        """Append one micro-batch's changed rows; False when ``batch_id`` was
-        already committed (a replay), in which case nothing is written."""
-        if self.is_committed(batch_id):
-            return False
+    def claim(self, checkpoint: str) -> None:
+        """Tie the table to the streaming query of ``checkpoint``; raise if it belongs to another."""
+        owner, metadata = f"{self.location}/_OWNER", f"{checkpoint.rstrip('/')}/metadata"
+        known = storage.exists(self.spark, metadata)
+        query = json.loads(storage.read_text_file(self.spark, metadata))["id"] if known else None
+        if storage.exists(self.spark, owner):
+            if storage.read_text_file(self.spark, owner).strip() != query:
+                raise ForeignCheckpoint(f"{self.location} is maintained from another checkpoint than {checkpoint}")
+        elif query is not None:
+            storage.write_text_file(self.spark, owner, query)
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch's changed rows, in place of an earlier attempt at it."""
         folder = f"{self.location}/data/batch={batch_id}/attempt-{uuid.uuid4().hex}"
         (rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
              .withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
              .write.mode("errorifexists").parquet(folder))
         storage.write_text_file(self.spark, f"{self._commits}/{_marker_name(batch_id)}", folder)
-        return True
 
     def _folders(self, up_to: int | None) -> list[str]:
         batches = [b for b in self.committed_batches() if up_to is None or b <= up_to]
