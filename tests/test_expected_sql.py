@@ -15,7 +15,7 @@ from vinrecon import jobs
 from vinrecon.streaming import jobs as stream_jobs
 
 TABLES = ("dealers", "dms_stock", "web_listings", "gps_units", "oem_allocations",
-          "floorplan_notes", "vin_master")
+          "floorplan_notes", "vin_master", "oem_cancellations", "floorplan_payoffs", "vehicle_sales")
 
 CASES = {
     "key_universe": (jobs.key_universe, sql.KEY_UNIVERSE_SQL),
@@ -73,6 +73,10 @@ CASES = {
     "exposure_by_dealer": (jobs.exposure_by_dealer, sql.EXPOSURE_BY_DEALER_SQL),
     "oem_gap_by_dealer_code": (jobs.oem_gap_by_dealer_code, sql.OEM_GAP_BY_DEALER_CODE_SQL),
     "floorplan_principal_at_risk": (jobs.floorplan_principal_at_risk, sql.FLOORPLAN_PRINCIPAL_AT_RISK_SQL),
+    "reallocated_vehicles": (jobs.reallocated_vehicles, sql.REALLOCATED_VEHICLES_SQL),
+    "repaid_note_still_listed": (jobs.repaid_note_still_listed, sql.REPAID_NOTE_STILL_LISTED_SQL),
+    "store_conflicts": (jobs.store_conflicts, sql.STORE_CONFLICTS_SQL),
+    "sold_vehicle_followup": (jobs.sold_vehicle_followup, sql.SOLD_VEHICLE_FOLLOWUP_SQL),
     "listing_latest_stream": (stream_jobs.listing_latest_stream, sql.LISTING_LATEST_STATE_SQL),
     "exception_report_stream": (stream_jobs.exception_report_stream, sql.EXCEPTION_REPORT_5_SQL),
 }

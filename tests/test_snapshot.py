@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vinrecon import jobs
 from vinrecon.plans import snapshot, storage
 from vinrecon.plans.report_store import ReportIntegrityError, read_report, write_report
-from vinrecon.profiles import FIVE_SOURCE
+from vinrecon.profiles import FIVE_SOURCE, FOUR_SOURCE
 from vinrecon.sources.feeds import SchemaMismatch
 
 AS_OF = dt.datetime(2026, 7, 1, 6, 0, 0, 123456)
@@ -54,7 +54,7 @@ def test_json_document_round_trips_and_keeps_nulls(spark, small_dir):
 
 def test_empty_sections_are_empty_lists(spark, small_dir):
     report = jobs.exception_report_4(spark, small_dir).limit(0)
-    snap = snapshot.snapshot_four_source(spark, report, AS_OF).first()
+    snap = snapshot.dashboard(spark, report, AS_OF, FOUR_SOURCE).first()
     assert snap.exception_summary == [] and snap.critical_vins == [] and snap.aging == []
     assert snap.summary.total_vins == 0
 

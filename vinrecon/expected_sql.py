@@ -466,3 +466,59 @@ open_notes AS (
 SELECT lender, count(DISTINCT vin) AS vehicle_count, count(*) AS note_count,
        CAST(sum(principal) AS DECIMAL(28,2)) AS open_principal
 FROM open_notes GROUP BY lender"""
+
+_NOTES = f"""notes AS (
+    SELECT DISTINCT {_clean('vin')} AS vin, note_id, lender, dealer_id, principal, funded_at, paid_off_at,
+           paid_off_at IS NULL AND note_id NOT IN (SELECT note_id FROM floorplan_payoffs WHERE note_id IS NOT NULL) AS is_open
+    FROM floorplan_notes WHERE {_clean('vin')} IS NOT NULL
+)"""
+
+REALLOCATED_VEHICLES_SQL = f"""WITH allocations AS (
+    SELECT {_clean('vin')} AS vin, {_clean('dealer_code')} AS code, alloc_status IS NOT DISTINCT FROM 'CANCELLED' AS cancelled
+    FROM oem_allocations
+    UNION ALL SELECT {_clean('vin')}, {_clean('dealer_code')}, true FROM oem_cancellations
+)
+SELECT DISTINCT c.vin, c.code AS cancelled_code, a.code AS active_code
+FROM allocations c JOIN allocations a ON a.vin = c.vin AND a.code <> c.code
+WHERE c.cancelled AND NOT a.cancelled"""
+
+REPAID_NOTE_STILL_LISTED_SQL = f"""WITH {_DMS_LATEST}, {_NOTES}, paid AS (
+    SELECT n.vin, max(paid_at) AS paid_at FROM notes n JOIN floorplan_payoffs USING (note_id) GROUP BY n.vin
+)
+SELECT d.vin, d.dealer_id, d.stock_no, count(*) AS note_count,
+       arg_max(n.lender, (n.funded_at, n.note_id)) AS lender, greatest(max(n.paid_off_at), any_value(p.paid_at)) AS last_paid_at
+FROM dms_latest d JOIN notes n ON n.vin = d.vin LEFT JOIN paid p ON p.vin = d.vin
+GROUP BY d.vin, d.dealer_id, d.stock_no HAVING NOT bool_or(n.is_open)"""
+
+
+def _last_store(table: str, time: str, row_id: str, vin: str) -> str:
+    return (f"SELECT {vin} AS vin, dealer_id FROM {table} WHERE {vin} IS NOT NULL QUALIFY row_number() OVER "
+            f"(PARTITION BY {vin} ORDER BY {time} DESC NULLS LAST, {row_id} DESC) = 1")
+
+
+STORE_CONFLICTS_SQL = f"""WITH {_NOTES}, open_notes AS (SELECT * FROM notes WHERE is_open),
+d AS ({_last_store('dms_stock', 'updated_at', 'stock_row_id', _clean('dms_stock.vin'))}),
+l AS ({_last_store('web_listings', 'updated_at', 'listing_row_id', _clean('web_listings.vin'))}),
+t AS ({_last_store('gps_units', 'installed_at', 'unit_row_id', _clean('gps_units.vin'))}),
+f AS ({_last_store('open_notes', 'funded_at', 'note_id', 'open_notes.vin')})
+SELECT d.vin, d.dealer_id AS dms_dealer_id, l.dealer_id AS listing_dealer_id,
+       t.dealer_id AS tracker_dealer_id, f.dealer_id AS floorplan_dealer_id
+FROM d LEFT JOIN l ON l.vin = d.vin LEFT JOIN t ON t.vin = d.vin LEFT JOIN f ON f.vin = d.vin
+WHERE l.dealer_id <> d.dealer_id OR t.dealer_id <> d.dealer_id OR f.dealer_id <> d.dealer_id"""
+
+SOLD_VEHICLE_FOLLOWUP_SQL = f"""WITH {_NOTES}, sales AS (
+    SELECT {_clean('vehicle_sales.vin')} AS vin, sale_id, dealer_id, sold_at FROM vehicle_sales
+    WHERE unwound_at IS NULL AND {_clean('vehicle_sales.vin')} IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY {_clean('vehicle_sales.vin')} ORDER BY sold_at DESC NULLS LAST, sale_id DESC) = 1
+), counted AS (
+    SELECT s.*,
+        (SELECT count(DISTINCT listing_row_id) FROM web_listings w
+         WHERE {_clean('w.vin')} = s.vin AND w.updated_at > s.sold_at) AS advert_updates,
+        (SELECT count(DISTINCT unit_row_id) FROM gps_units g
+         WHERE {_clean('g.vin')} = s.vin AND g.unit_state IS DISTINCT FROM 'INACTIVE') AS fitted_units,
+        (SELECT count(*) FROM notes n WHERE n.vin = s.vin AND n.is_open) AS open_notes,
+        (SELECT coalesce(sum(principal), 0) FROM notes n WHERE n.vin = s.vin AND n.is_open) AS open_principal
+    FROM sales s
+    WHERE NOT EXISTS (SELECT 1 FROM dms_stock d WHERE {_clean('d.vin')} = s.vin AND d.received_on > s.sold_at::DATE)
+)
+SELECT * FROM counted WHERE advert_updates + fitted_units + open_notes > 0"""

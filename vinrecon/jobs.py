@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vinrecon.operators import audit, gaps, history, latest, metrics, stores
+from vinrecon.operators import audit, followup, gaps, history, latest, metrics, stores
 from vinrecon.operators import reconcile as rec
 from vinrecon.plans import refresh as refresh_plan
 from vinrecon.plans import snapshot, storage
@@ -338,6 +338,24 @@ def report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+# Follow-up ------------------------------------------------------------------
+
+def reallocated_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return followup.reallocated_vehicles(_sources(spark, data_dir))
+
+
+def repaid_note_still_listed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return followup.repaid_note_still_listed(_sources(spark, data_dir))
+
+
+def store_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return followup.store_conflicts(_sources(spark, data_dir))
+
+
+def sold_vehicle_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return followup.sold_vehicle_followup(_sources(spark, data_dir))
+
+
 # Audits -----------------------------------------------------------------------
 
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,12 +399,12 @@ def _stored_report(spark: SparkSession, data_dir: str, profile: Profile) -> Data
 
 def snapshot_4(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     as_of = as_of or default_as_of(spark, data_dir)
-    return snapshot.snapshot_four_source(spark, _stored_report(spark, data_dir, FOUR_SOURCE), as_of)
+    return snapshot.dashboard(spark, _stored_report(spark, data_dir, FOUR_SOURCE), as_of, FOUR_SOURCE)
 
 
 def snapshot_5(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     as_of = as_of or default_as_of(spark, data_dir)
-    return snapshot.snapshot_five_source(spark, _stored_report(spark, data_dir, FIVE_SOURCE), as_of)
+    return snapshot.dashboard(spark, _stored_report(spark, data_dir, FIVE_SOURCE), as_of, FIVE_SOURCE)
 
 
 def _written_document(spark: SparkSession, snap: DataFrame, purpose: str) -> DataFrame:
@@ -463,11 +481,18 @@ FINANCED_STOCK = Profile(
 
 def exception_report_custom(spark: SparkSession, data_dir: str,
                             profile: Profile = FINANCED_STOCK) -> DataFrame:
-    """Reconcile any chosen feeds with caller-supplied ordered rules.
+    """Reconcile any chosen feeds with caller-supplied ordered rules and unit values.
 
-    The result is the profile's report (one row per key of its feeds) with
-    each exposure of the profile as a 0/1 column, so callers can total them
-    with their own unit values and limits."""
+    One row per key of the profile's feeds. For each exposure of the profile,
+    a column holds its unit value where the vehicle is exposed and 0 elsewhere.
+    The profile's limits apply to its dashboard: see :func:`refresh_custom`."""
     report = _report(spark, data_dir, profile)
-    return report.select("*", *[F.expr(e.condition).cast("int").alias(f"{e.name}_exposed")
-                                for e in profile.exposures])
+    return report.select("*", *[F.when(F.expr(e.condition), F.lit(e.unit_value)).otherwise(0).cast("bigint")
+                                .alias(f"{e.name}_value") for e in profile.exposures])
+
+
+def refresh_custom(spark: SparkSession, data_dir: str, profile: Profile = FINANCED_STOCK,
+                   as_of: dt.datetime | None = None, **locations: str) -> DataFrame:
+    """Refresh with a caller-defined profile; its dashboard keeps the profile's sections and limits."""
+    as_of = as_of or default_as_of(spark, data_dir)
+    return refresh_plan.refresh(spark, data_dir, profile, as_of, **{**_locations(spark, data_dir, profile), **locations})

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from vinrecon.operators.reconcile import exception_report
 from vinrecon.plans import snapshot, storage
 from vinrecon.plans.report_store import write_report
-from vinrecon.profiles import FLOORPLAN_RISK, FOUR_SOURCE, Profile
+from vinrecon.profiles import FLOORPLAN_RISK, Profile
 from vinrecon.sources.feeds import Sources, quarantined_records
 
 
@@ -65,10 +65,7 @@ def refresh(spark: SparkSession, data_dir: str, profile: Profile, as_of: dt.date
     version = write_report(spark, report, report_location, commit=False)
     stored = spark.read.parquet(f"{report_location.rstrip('/')}/{version}")
 
-    if profile.name == FOUR_SOURCE.name:
-        snap = snapshot.snapshot_four_source(spark, stored, as_of, profile)
-    else:
-        snap = snapshot.snapshot_five_source(spark, stored, as_of, profile)
+    snap = snapshot.dashboard(spark, stored, as_of, profile)
     document = snapshot.write_document(spark, snapshot.to_json_document(snap),
                                        f"{publish_location.rstrip('/')}/_staging/{uuid.uuid4().hex}")
     storage.commit_version(spark, report_location, version)
@@ -85,7 +82,7 @@ def refresh(spark: SparkSession, data_dir: str, profile: Profile, as_of: dt.date
     aggs = [F.count("*").cast("bigint").alias("total_vins")]
     aggs += [F.coalesce(F.sum(f), F.lit(0)).cast("bigint").alias(f.replace("_flag", "_count"))
              for f in profile.flag_columns]
-    if "floorplan" in profile.feeds:
+    if {"dms", "floorplan"} <= set(profile.feeds):
         aggs.append(F.count_if(F.expr(FLOORPLAN_RISK.condition)).cast("bigint")
                     .alias("floorplan_gap_count"))
     totals = stored.agg(*aggs)
@@ -93,8 +90,8 @@ def refresh(spark: SparkSession, data_dir: str, profile: Profile, as_of: dt.date
 
 
 def refresh_locations(spark: SparkSession, profile: Profile) -> dict[str, str]:
-    """Default locations under the shared work folder for ``profile``."""
-    root = f"{storage.shared_root(spark)}/vinrecon/{profile.name}"
+    """Default locations for ``profile``, the same in every run of a cluster."""
+    root = f"{storage.lasting_root(spark)}/vinrecon/{profile.name}"
     return {"publish_location": f"{root}/published",
             "report_location": f"{root}/exception_report",
             "quarantine_location": f"{root}/quarantine"}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinrecon.plans import storage
-from vinrecon.sources.feeds import check_schema
+from vinrecon.sources.feeds import check_part_files, check_schema
 from vinrecon.sources.schemas import report_schema
 
 
@@ -32,17 +32,25 @@ def write_report(spark: SparkSession, report: DataFrame, location: str, commit:
 
 
 def read_report(spark: SparkSession, location: str, feeds: list[str]) -> DataFrame:
-    """Read the current version at ``location`` after checking it.
+    """Read a stored report after checking it.
 
+    ``location`` is a folder written by :func:`write_report` (its current
+    version is read), any other folder of Parquet files, or the name of a
+    catalog table.
     Fails when a column is missing, renamed, extra or of another type, or
     when a key is null or repeated. The key check is one aggregate over the
     table; rows come back unchanged.
     """
-    folder = storage.current_version(spark, location)
     declared = report_schema(feeds)
-    stored = spark.read.parquet(folder)
-    check_schema(stored.schema, declared, folder, exact=True)
-    report = spark.read.schema(declared).parquet(folder)
+    if "/" not in location and spark.catalog.tableExists(location):
+        folder, report = location, spark.table(location)
+        check_schema(report.schema, declared, folder, exact=True)
+    else:
+        versioned = storage.exists(spark, f"{location.rstrip('/')}/{storage.POINTER}")
+        folder = storage.current_version(spark, location) if versioned else location
+        check_schema(spark.read.parquet(folder).schema, declared, folder, exact=True)
+        check_part_files(spark, folder, declared, exact=True)
+        report = spark.read.schema(declared).parquet(folder)
     bad = report.agg(
         F.count_if(F.col("vin").isNull()).alias("null_keys"),
         (F.count("vin") - F.count_distinct("vin")).alias("repeated_keys"),

@@ -16,20 +16,23 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinrecon.operators import metrics
 from vinrecon.plans import storage
-from vinrecon.profiles import FIVE_SOURCE, FOUR_SOURCE, Profile
+from vinrecon.profiles import Profile
 
 #: Format of the run time in the snapshot (ISO-8601, microseconds, no zone).
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 DOCUMENT_NAME = "dashboard_data.json"
 
+#: List sections that are ordered by a position, which the snapshot itself leaves out.
+POSITIONED = ("exception_summary", "combination_matrix", "make_distribution", "aging")
+
 
 def _list_section(df: DataFrame, name: str, columns: Sequence[str], order: str = "position") -> DataFrame:
     packed = df.agg(F.sort_array(F.collect_list(F.struct(order, *[c for c in columns if c != order])))
@@ -60,67 +63,47 @@ def _as_of_text(as_of: dt.datetime) -> Column:
     return F.date_format(F.lit(as_of).cast("timestamp_ntz"), TIMESTAMP_FORMAT)
 
 
-def snapshot_four_source(spark: SparkSession, report: DataFrame, as_of: dt.datetime,
-                         profile: Profile = FOUR_SOURCE) -> DataFrame:
-    """The four-system dashboard row: status summary, feed totals, the top
-    flag combinations, top makes, financial and aging figures, the three
-    exposures, a critical sample and run metadata."""
-    flags = profile.flag_columns
-    rollup, w = metrics.flag_rollup(report, flags), "vehicles"
-    sections = [
-        _list_section(metrics.exception_summary(rollup, w), "exception_summary",
-                      ["position", "status", "priority", "vehicle_count", "percentage"]),
-        _record_section(metrics.source_totals(rollup, flags, w), "summary"),
-        _list_section(metrics.top_combinations(rollup, flags, profile.top_combinations, w),
-                      "combination_matrix", ["position", *flags, "vehicle_count"]),
-        _list_section(metrics.make_distribution(report, profile.top_makes), "make_distribution",
-                      ["position", "make", "total_vehicles", "high_priority_exceptions"]),
-        _record_section(metrics.financial_metrics(report), "financial"),
-        _list_section(metrics.aging_distribution(report), "aging",
-                      ["position", "age_bucket", "vehicle_count", "avg_price"]),
-        _record_section(metrics.impact_summary(rollup, profile.exposures, w), "impact"),
-        _list_section(metrics.critical_sample_labelled(report, profile.critical_sample),
-                      "critical_vins", ["vin", "make", "model", "model_year", "status"], order="vin"),
-        _literal_section(spark, "last_updated", _as_of_text(as_of)),
-        _literal_section(spark, "generated_by", F.lit(profile.generated_by)),
-    ]
-    order = ["exception_summary", "summary", "combination_matrix", "make_distribution",
-             "financial", "aging", "impact", "critical_vins", "last_updated", "generated_by"]
-    row = _gather(spark, sections, order)
-    return _strip_positions(row, ["exception_summary", "combination_matrix", "make_distribution", "aging"])
-
-
-def snapshot_five_source(spark: SparkSession, report: DataFrame, as_of: dt.datetime,
-                         profile: Profile = FIVE_SOURCE) -> DataFrame:
-    """The five-system dashboard row: status summary, feed totals, the top
-    flag combinations, four exposures as {count, value}, a critical sample
-    showing the floorplan and allocation flags, run metadata and sources."""
+def dashboard(spark: SparkSession, report: DataFrame, as_of: dt.datetime, profile: Profile) -> DataFrame:
+    """The dashboard row of ``profile``: its ``sections``, in that order.
+
+    ``exposures`` stands for one ``{count, value}`` record per exposure, while
+    ``impact`` holds all of them in one record.
+    """
     flags = profile.flag_columns
     rollup, w = metrics.flag_rollup(report, flags), "vehicles"
-    sections = [
-        _list_section(metrics.exception_summary(rollup, w), "exception_summary",
-                      ["position", "status", "priority", "vehicle_count", "percentage"]),
-        _record_section(metrics.source_totals(rollup, flags, w), "summary"),
-        _list_section(metrics.top_combinations(rollup, flags, profile.top_combinations, w),
-                      "combination_matrix", ["position", *flags, "vehicle_count"]),
-    ]
-    impact = metrics.impact_summary(rollup, profile.exposures, w)
-    for e in profile.exposures:
-        sections.append(_record_section(impact, e.name, [("count", f"{e.name}_count"),
-                                                         ("value", f"{e.name}_value")]))
-    sections += [
-        _list_section(metrics.critical_sample(report, profile.critical_sample,
-                                              ["vin", "floorplan_flag", "oem_flag", "status"]),
-                      "critical_vins", ["vin", "floorplan_flag", "oem_flag", "status"], order="vin"),
-        _literal_section(spark, "last_updated", _as_of_text(as_of)),
-        _literal_section(spark, "generated_by", F.lit(profile.generated_by)),
-        _literal_section(spark, "sources", F.array(*[F.lit(f) for f in profile.feeds])),
-    ]
-    order = ["exception_summary", "summary", "combination_matrix",
-             *[e.name for e in profile.exposures], "critical_vins", "last_updated",
-             "generated_by", "sources"]
-    row = _gather(spark, sections, order)
-    return _strip_positions(row, ["exception_summary", "combination_matrix"])
+    sample = [F.coalesce(c, F.lit(metrics.UNKNOWN)).alias(c) if c in ("make", "model") else F.col(c)
+              for c in profile.sample_columns]
+    builders: dict[str, Callable[[str], DataFrame]] = {
+        "exception_summary": lambda name: _list_section(
+            metrics.exception_summary(rollup, w), name, ["position", "status", "priority", "vehicle_count", "percentage"]),
+        "summary": lambda name: _record_section(metrics.source_totals(rollup, flags, w), name),
+        "combination_matrix": lambda name: _list_section(
+            metrics.top_combinations(rollup, flags, profile.top_combinations, w), name,
+            ["position", *flags, "vehicle_count"]),
+        "make_distribution": lambda name: _list_section(
+            metrics.make_distribution(report, profile.top_makes), name,
+            ["position", "make", "total_vehicles", "high_priority_exceptions"]),
+        "financial": lambda name: _record_section(metrics.financial_metrics(report), name),
+        "aging": lambda name: _list_section(
+            metrics.aging_distribution(report), name, ["position", "age_bucket", "vehicle_count", "avg_price"]),
+        "impact": lambda name: _record_section(metrics.impact_summary(rollup, profile.exposures, w), name),
+        "critical_vins": lambda name: _list_section(
+            metrics.critical_sample(report, profile.critical_sample, sample), name, profile.sample_columns, order="vin"),
+        "last_updated": lambda name: _literal_section(spark, name, _as_of_text(as_of)),
+        "generated_by": lambda name: _literal_section(spark, name, F.lit(profile.generated_by)),
+        "sources": lambda name: _literal_section(spark, name, F.array(*[F.lit(f) for f in profile.feeds])),
+    }
+    impact = metrics.impact_summary(rollup, profile.exposures, w) if profile.exposures else None
+    sections: dict[str, DataFrame] = {}
+    for name in profile.sections:
+        if name == "exposures":
+            for e in profile.exposures:
+                sections[e.name] = _record_section(impact, e.name, [("count", f"{e.name}_count"),
+                                                                    ("value", f"{e.name}_value")])
+        else:
+            sections[name] = builders[name](name)
+    row = _gather(spark, list(sections.values()), list(sections))
+    return _strip_positions(row, [c for c in POSITIONED if c in sections])
 
 
 def _keep_fields(fields: Sequence[str]):

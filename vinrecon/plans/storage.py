@@ -39,6 +39,18 @@ def shared_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The shared folder for what later runs must find again.
+
+    Only the ``spark.checkpoint.dir`` setting names the same folder in every
+    session (a context's own checkpoint folder is new each time), so a cluster
+    must have it; a local-mode session may do with its temporary folder.
+    """
+    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir, or name the locations to publish to")
+    return shared_root(spark)
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the shared root for one run's outputs."""
     return f"{shared_root(spark)}/{purpose}/run-{uuid.uuid4().hex}"

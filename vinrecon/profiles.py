@@ -7,7 +7,7 @@ on which one it is.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -93,7 +93,12 @@ AGE_BUCKET_BOUNDS: tuple[int, ...] = (30, 60, 90)
 
 @dataclass(frozen=True)
 class Profile:
-    """A reconciliation: which feeds, which rules, and the dashboard limits."""
+    """A reconciliation: which feeds, which rules, and what its dashboard shows.
+
+    ``sections`` names the dashboard's sections in order (see
+    :func:`vinrecon.plans.snapshot.dashboard`), ``sample_columns`` what its
+    critical sample shows of each vehicle.
+    """
 
     name: str
     feeds: tuple[str, ...]
@@ -104,7 +109,9 @@ class Profile:
     critical_sample: int = 20
     top_makes: int = 10
     generated_by: str = "vinrecon"
-    extra: dict = field(default_factory=dict)
+    sections: tuple[str, ...] = ("exception_summary", "summary", "combination_matrix", "exposures",
+                                 "critical_vins", "last_updated", "generated_by", "sources")
+    sample_columns: tuple[str, ...] = ("vin", "status")
 
     def __post_init__(self) -> None:
         unknown = [f for f in self.feeds if f not in FEEDS]
@@ -136,6 +143,9 @@ FOUR_SOURCE = Profile(
     exposures=(NOT_MARKETED, NO_TRACKING, OEM_RISK),
     top_combinations=15,
     critical_sample=20,
+    sections=("exception_summary", "summary", "combination_matrix", "make_distribution", "financial",
+              "aging", "impact", "critical_vins", "last_updated", "generated_by"),
+    sample_columns=("vin", "make", "model", "model_year", "status"),
 )
 
 FIVE_SOURCE = Profile(
@@ -145,4 +155,5 @@ FIVE_SOURCE = Profile(
     exposures=(FLOORPLAN_RISK, NOT_MARKETED, NO_TRACKING, OEM_RISK),
     top_combinations=20,
     critical_sample=25,
+    sample_columns=("vin", "floorplan_flag", "oem_flag", "status"),
 )

@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import warnings
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from vinrecon.functions.keys import clean_key
+from vinrecon.plans.storage import is_directory
 from vinrecon.profiles import ALL_SOURCES, FEEDS, UNIVERSE, Feed
 from vinrecon.sources.schemas import TABLES
 
 
+#: Holds for every row without a key, as blanks sort before '!'. Unlike the exact
+#: test, the Parquet scan can use it to skip row groups.
+MAY_LACK_KEY = "vin IS NULL OR vin < '!'"
+
+
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
 
@@ -44,15 +55,61 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str, exact:
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
+def check_part_files(spark: SparkSession, folder: str, declared: T.StructType, exact: bool = False) -> None:
+    """Raise :class:`SchemaMismatch` unless every Parquet file in ``folder`` has the declared columns.
+
+    Spark infers a table's schema from one of its files, and reads a column
+    that another file lacks as nulls. So the footers of all files are read
+    here, in tasks; a table that is a single file has been checked already.
+    On a file system that Arrow cannot open, only a warning is given.
+    """
+    if not is_directory(spark, folder):
+        return
+    files = spark.read.format("binaryFile").load(folder).select("path")
+    first = files.first()
+    if first is None:
+        return
+    try:
+        fs.FileSystem.from_uri(_arrow_uri(first.path))
+    except pa.ArrowInvalid as exc:
+        warnings.warn(f"{folder}: part files not checked one by one: {exc}")
+        return
+
+    def problems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for uri in batch.column(0).to_pylist():
+                system, path = fs.FileSystem.from_uri(_arrow_uri(uri))
+                with system.open_input_file(path) as file:
+                    stored = pq.read_schema(file)
+                try:
+                    check_schema(from_arrow_schema(stored, prefer_timestamp_ntz=True), declared, uri, exact)
+                except SchemaMismatch as exc:
+                    found.append(str(exc))
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["problem"])
+
+    bad = files.mapInArrow(problems, "problem string").first()
+    if bad is not None:
+        raise SchemaMismatch(bad.problem)
+
+
+def _arrow_uri(path: str) -> str:
+    """Spark's name of a file as Arrow spells it."""
+    scheme, _, rest = path.partition(":")
+    names = {"s3a": "s3", "s3n": "s3"}
+    return f"file://{rest}" if scheme == "file" and not rest.startswith("//") else f"{names.get(scheme, scheme)}:{rest}"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one table with its declared schema after checking the stored one.
 
-    Only the Parquet footer is consulted for the check; the scan itself uses
+    Only the Parquet footers are consulted for the check; the scan itself uses
     the declared schema, so column pruning and filter pushdown still apply.
     """
     declared = TABLES[table]
     path = table_path(data_dir, table)
     check_schema(spark.read.parquet(path).schema, declared, path)
+    check_part_files(spark, path, declared)
     return spark.read.schema(declared).parquet(path)
 
 
@@ -105,7 +162,7 @@ def tagged_rows(sources: Sources, feeds: Iterable[str], keyed: bool | None = Tru
         if keyed is True:
             out = out.where(F.col("vin").isNotNull())
         elif keyed is False:
-            out = out.where(F.col("vin").isNull())
+            out = df.where(MAY_LACK_KEY).select(*cols).where(F.col("vin").isNull())
         frames.append(out)
     result = frames[0]
     for f in frames[1:]:
@@ -131,4 +188,4 @@ def quarantined_records(sources: Sources, feed: str) -> DataFrame:
     """Whole stored rows of one feed whose key is unusable, repeats removed."""
     f = FEEDS[feed]
     df = sources.feed(f)
-    return df.where(clean_key("vin").isNull()).dropDuplicates([f.row_id])
+    return df.where(MAY_LACK_KEY).where(clean_key("vin").isNull()).dropDuplicates([f.row_id])

@@ -59,6 +59,17 @@ FLOORPLAN_NOTES = _schema(
 
 VIN_MASTER = _schema(("vin", _S), ("first_seen_at", _TS), ("source_system", _S))
 
+OEM_CANCELLATIONS = _schema(
+    ("notice_id", _L), ("order_no", _S), ("dealer_code", _S), ("vin", _S), ("cancelled_at", _TS), ("reason", _S),
+)
+
+FLOORPLAN_PAYOFFS = _schema(("payoff_id", _L), ("note_id", _L), ("amount", MONEY), ("paid_at", _TS))
+
+VEHICLE_SALES = _schema(
+    ("sale_id", _L), ("dealer_id", _L), ("vin", _S), ("sale_type", _S), ("sale_price", MONEY),
+    ("sold_at", _TS), ("unwound_at", _TS),
+)
+
 #: Table name -> declared schema.
 TABLES: dict[str, T.StructType] = {
     "dealers": DEALERS,
@@ -68,6 +79,9 @@ TABLES: dict[str, T.StructType] = {
     "oem_allocations": OEM_ALLOCATIONS,
     "floorplan_notes": FLOORPLAN_NOTES,
     "vin_master": VIN_MASTER,
+    "oem_cancellations": OEM_CANCELLATIONS,
+    "floorplan_payoffs": FLOORPLAN_PAYOFFS,
+    "vehicle_sales": VEHICLE_SALES,
 }
 
 

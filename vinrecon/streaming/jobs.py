@@ -34,7 +34,7 @@ from vinrecon.operators import reconcile as rec
 from vinrecon.operators.latest import keyed_rows
 from vinrecon.plans import storage
 from vinrecon.profiles import FIVE_SOURCE, Profile
-from vinrecon.sources.feeds import Sources, table_path
+from vinrecon.sources.feeds import Sources, check_part_files, check_schema, table_path
 from vinrecon.sources.schemas import MONEY, TABLES, report_schema
 from vinrecon.streaming.upsert import UpsertLog, VersionedTable
 
@@ -65,13 +65,16 @@ def read_feed_stream(spark: SparkSession, data_dir: str, table: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """A feed table as a stream with its declared schema. A table stored as a
     folder is watched for new files; a single file is read through its folder
-    with a name filter."""
+    with a name filter. The files that are there at the start are checked
+    against the declared schema."""
     path = table_path(data_dir, table)
     reader = spark.readStream.schema(TABLES[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if storage.is_directory(spark, path):
+        check_part_files(spark, path, TABLES[table])
         return reader.parquet(path)
+    check_schema(spark.read.parquet(path).schema, TABLES[table], path)
     folder, name = path.rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(folder)
 
