@@ -12,6 +12,9 @@ written, in one step. Readers see only committed attempts. When Spark replays
 a batch after a failure, it is evaluated and written again, as the state store
 requires, and its marker then names the new attempt. Nothing is deleted.
 
+Every ``COMPACT_AFTER`` micro-batches, the table as it then stands is written
+as one base, so a read opens the base and the few batches after it.
+
 A table belongs to one checkpoint: batch ids mean nothing under another, so a
 query with a different checkpoint is refused.
 
@@ -32,6 +35,9 @@ from vinrecon.plans import storage
 
 BATCH_COLUMN = "_batch_id"
 
+#: Micro-batches that a read merges with the base, at most.
+COMPACT_AFTER = 20
+
 
 def _marker_name(batch_id: int) -> str:
     return f"{batch_id:020d}"
@@ -70,16 +76,34 @@ class UpsertLog:
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Write one micro-batch's changed rows, in place of an earlier attempt at it."""
-        folder = f"{self.location}/data/batch={batch_id}/attempt-{uuid.uuid4().hex}"
+        self._write(rows, batch_id, f"{self._commits}/{_marker_name(batch_id)}")
+        earlier = [b for b in self.committed_batches() if self._base()[0] < b < batch_id]
+        if len(earlier) >= COMPACT_AFTER:
+            # The newest batch may still be replayed, so the base ends before it.
+            self._write(self.current(up_to=earlier[-1]), earlier[-1], f"{self.location}/_BASE", base=True)
+
+    def _write(self, rows: DataFrame, batch_id: int, marker: str, base: bool = False) -> None:
+        folder = f"{self.location}/{'base' if base else 'data'}/batch={batch_id}/attempt-{uuid.uuid4().hex}"
         (rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
              .withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
              .write.mode("errorifexists").parquet(folder))
-        storage.write_text_file(self.spark, f"{self._commits}/{_marker_name(batch_id)}", folder)
+        storage.write_text_file(self.spark, marker, f"{batch_id}\n{folder}" if base else folder)
+
+    def _base(self) -> tuple[int, list[str]]:
+        """Last micro-batch in the base (-1: there is none yet), and the base's folder."""
+        marker = f"{self.location}/_BASE"
+        if not storage.exists(self.spark, marker):
+            return -1, []
+        batch_id, folder = storage.read_text_file(self.spark, marker).split("\n")
+        return int(batch_id), [folder.strip()]
 
     def _folders(self, up_to: int | None) -> list[str]:
-        batches = [b for b in self.committed_batches() if up_to is None or b <= up_to]
-        return [storage.read_text_file(self.spark, f"{self._commits}/{_marker_name(b)}").strip()
-                for b in batches]
+        last, base = self._base()
+        if up_to is not None and up_to < last:
+            last, base = -1, []
+        batches = [b for b in self.committed_batches() if b > last and (up_to is None or b <= up_to)]
+        return base + [storage.read_text_file(self.spark, f"{self._commits}/{_marker_name(b)}").strip()
+                       for b in batches]
 
     def current(self, up_to: int | None = None) -> DataFrame:
         """The table as of batch ``up_to`` (default: the last committed one):
