@@ -39,6 +39,8 @@ LANDMARKS = 400
 CLEAN_WORDS = 20_000
 ROUNDS = 4
 CACHED_WORDS = 300_000
+#: Words whose places are worked on at once, so that training needs little memory.
+PLACED_TOGETHER = 1000
 SPLIT_TOGETHER, JUDGED_TOGETHER = 200, 20_000
 SPACED = re.compile(r"(?<!\S)\w(?:[ .\-_*]\w(?!\w)){3,}")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -128,14 +130,27 @@ def _kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     return out
 
 
+def _points(words: list[str], landmarks: list[str], to_space: np.ndarray) -> np.ndarray:
+    """Each word's place in the landmarks' space, and a last column of ones for the bias."""
+    points = np.ones((len(words), to_space.shape[1] + 1))
+    for at in range(0, len(words), PLACED_TOGETHER):
+        points[at:at + PLACED_TOGETHER, :-1] = _kernel(words[at:at + PLACED_TOGETHER], landmarks) @ to_space
+    return points
+
+
 def _machine(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Linear support vector machine (squared hinge loss) by Newton steps; the bias comes last."""
-    points = np.hstack([points, np.ones((len(points), 1))])
     plane = np.zeros(points.shape[1])
     for _ in range(30):
-        inside = signs * (points @ plane) < 1
-        near, cost = points[inside], costs[inside, None]
-        new = np.linalg.solve((near * cost).T @ near + np.eye(len(plane)), (near * cost).T @ signs[inside])
+        inside = np.flatnonzero(signs * (points @ plane) < 1)
+        square, side = np.eye(len(plane)), np.zeros(len(plane))
+        for at in range(0, len(inside), PLACED_TOGETHER):
+            some = inside[at:at + PLACED_TOGETHER]
+            near = points[some]
+            weighted = (near * costs[some, None]).T
+            square += weighted @ near
+            side += weighted @ signs[some]
+        new = np.linalg.solve(square, side)
         if np.allclose(new, plane, atol=1e-6):
             break
         plane = new
@@ -169,7 +184,7 @@ def train(documents: list[tuple[set[str], int]], seed: int = 0) -> ToxicityModel
     and toxic documents. Without a toxic document every score is near 0.
     """
     rng = np.random.default_rng(seed)
-    plain = [({p for w in words if (p := _plain(w)[:WORD_PART])}, toxic) for words, toxic in documents]
+    plain = [({p for w in words if (p := sys.intern(_plain(w)[:WORD_PART]))}, toxic) for words, toxic in documents]
     order = rng.permutation(len(plain))
     learn = [plain[k] for k in order if k % 3] or plain
     toxic, clean = ([w for w, t in learn if t == side and w] for side in (1, 0))
@@ -193,7 +208,7 @@ def train(documents: list[tuple[set[str], int]], seed: int = 0) -> ToxicityModel
         signs = np.where(np.arange(len(words)) < len(positives), 1.0, -1.0)
         costs = np.array([float(guilty[w]) for w in positives] + [1.0] * len(negatives))
         costs[signs > 0] *= len(negatives) / costs[signs > 0].sum() / 4
-        plane = _machine(_kernel(words, landmarks) @ to_space, signs, costs)
+        plane = _machine(_points(words, landmarks, to_space), signs, costs)
         row, number, value = _features(landmarks)
         weights = np.zeros(LETTERS ** ORDER)
         np.add.at(weights, number, value * (to_space @ plane[:-1])[row])
