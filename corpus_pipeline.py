@@ -17,7 +17,7 @@ from vinrecon.llm.scratch import keep_rows, stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that a model trained on the labels does not call toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return toxicity.without_toxic(docs, toxicity.train(toxicity.labelled_words(docs, labels)))
+    return toxicity.without_toxic(docs, toxicity.trained(toxicity.labelled_words(docs, labels)))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

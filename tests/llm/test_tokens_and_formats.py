@@ -133,3 +133,18 @@ def test_toxicity_of_gapped_insults(table):
     got = {r.id: r.predicted for r in toxicity.scored(table(held), model).collect()}
     assert got[200] == got[201] == 1 and got[203] == got[205] == 0
     assert sum(got[k] == k % 2 for k in range(100)) >= 97
+
+
+def test_training_in_a_task_equals_training_in_place(table):
+    """Labels without a document, id or value are left out; without any label nothing is toxic."""
+    docs = table([(k, f"some plain words {k} " + "grokvub" * (k % 3 == 0), "") for k in range(60)] + [(None, "x", ""), (61, None, "")])
+    labels = docs.sparkSession.createDataFrame(
+        [(k, int(k % 3 == 0)) for k in range(70)] + [(None, 1), (5, None), (61, 0)], "doc_id long, toxic int")
+    sample = toxicity.labelled_words(docs, labels)
+    rows = sorted(sample.collect())
+    here, there = toxicity.train([(set(r.words), r.toxic) for r in rows]), toxicity.trained(sample)
+    assert len(rows) == 61 and np.array_equal(here.weights, there.weights) and here.middle == there.middle
+    got = {r.id: r.predicted for r in toxicity.scored(docs, there).collect()}
+    assert got[0] == got[3] == 1 and got[1] == got[61] == 0
+    nothing = toxicity.trained(toxicity.labelled_words(docs, labels.limit(0)))
+    assert {r.predicted for r in toxicity.scored(docs, nothing).collect()} == {0}

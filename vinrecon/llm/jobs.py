@@ -37,7 +37,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
-    model = toxicity.train(toxicity.labelled_words(docs, labels))
+    model = toxicity.trained(toxicity.labelled_words(docs, labels))
     return (toxicity.scored(docs, model).withColumnRenamed("id", "doc_id")
             .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted"))
 

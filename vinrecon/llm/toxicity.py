@@ -185,8 +185,8 @@ def train(documents: list[tuple[set[str], int]], seed: int = 0) -> ToxicityModel
     """
     rng = np.random.default_rng(seed)
     plain = [({p for w in words if (p := sys.intern(_plain(w)[:WORD_PART]))}, toxic) for words, toxic in documents]
-    order = rng.permutation(len(plain))
-    learn = [plain[k] for k in order if k % 3] or plain
+    mixed = [plain[k] for k in rng.permutation(len(plain))]
+    learn = [document for k, document in enumerate(mixed) if k % 3] or mixed
     toxic, clean = ([w for w, t in learn if t == side and w] for side in (1, 0))
     if not toxic or not clean:
         return ToxicityModel(np.zeros(LETTERS ** ORDER, np.float32), 1.0, 5.0)
@@ -217,7 +217,7 @@ def train(documents: list[tuple[set[str], int]], seed: int = 0) -> ToxicityModel
         hardest = np.argsort(-_judged(harmless, weights))[:CLEAN_WORDS // 8]
         negatives = sorted({*negatives, *(harmless[k] for k in hardest)})
     model = ToxicityModel(weights.astype(np.float32), 0.0, 1.0)
-    held = [plain[k] for k in order if not k % 3] + learn
+    held = mixed[::3] + learn
     worst = np.array([model.word_scores(sorted(w)).max() if w else 0.0 for w, _ in held])
     labels = np.array([t for _, t in held])
     middle = _boundary(worst, labels)
@@ -237,8 +237,8 @@ def _boundary(worst: np.ndarray, labels: np.ndarray) -> float:
 
 
 def labelled_words(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                   label_column: str = "toxic", most: int = TRAINING_DOCUMENTS) -> list[tuple[set[str], int]]:
-    """Words and label of at most ``most`` labelled documents, a third of them toxic where there are enough.
+                   label_column: str = "toxic", most: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """``id, words, toxic`` of at most ``most`` labelled documents, a third of them toxic where there are enough.
 
     The documents are picked by a hash of their id, whole texts each. Rows
     without an id or label are left out; a document with several labels is
@@ -252,13 +252,33 @@ def labelled_words(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            words = [sorted(words_of(t)) for t in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.list_(pa.string())), batch.column(1)],
-                                             names=["words", "toxic"])
+            words = [sorted(words_of(t)) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.list_(pa.string())), batch.column(2)],
+                                             names=["id", "words", "toxic"])
 
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(few, "id")
-    found = texts.select("text", "toxic").mapInArrow(run, "words array<string>, toxic int")
-    return [(set(map(sys.intern, row.words)), row.toxic) for row in found.toLocalIterator()]
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).join(few, "id")
+    return texts.select("id", "text", "toxic").mapInArrow(run, "id long, words array<string>, toxic int")
+
+
+def trained(sample: DataFrame) -> ToxicityModel:
+    """Train on ``sample`` (see ``labelled_words``), which is bounded, in one task of an executor.
+
+    Only the finished weights, 4 MB, come to the driver. The rows are sorted
+    first, so a task that is run again trains the same model.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents = [(set(map(sys.intern, words)), toxic) for batch in sliced(batches)
+                     for words, toxic in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+        model = train(documents)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([model.weights.tobytes()]), pa.array([model.middle]), pa.array([model.slope])],
+            names=["weights", "middle", "slope"])
+
+    found = (sample.repartition(1).sortWithinPartitions("id", "words")
+             .mapInArrow(run, "weights binary, middle double, slope double").collect())
+    if not found:
+        return train([])
+    return ToxicityModel(np.frombuffer(found[0].weights, np.float32), found[0].middle, found[0].slope)
 
 
 def _scores(texts: pa.Array, model: ToxicityModel, seen: dict[str, float]) -> np.ndarray:
