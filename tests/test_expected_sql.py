@@ -77,6 +77,8 @@ CASES = {
     "repaid_note_still_listed": (jobs.repaid_note_still_listed, sql.REPAID_NOTE_STILL_LISTED_SQL),
     "store_conflicts": (jobs.store_conflicts, sql.STORE_CONFLICTS_SQL),
     "sold_vehicle_followup": (jobs.sold_vehicle_followup, sql.SOLD_VEHICLE_FOLLOWUP_SQL),
+    "exception_history": (jobs.exception_history, sql.EXCEPTION_HISTORY_SQL),
+    "vin_typo_candidates": (jobs.vin_typo_candidates, sql.VIN_TYPO_CANDIDATES_SQL),
     "listing_latest_stream": (stream_jobs.listing_latest_stream, sql.LISTING_LATEST_STATE_SQL),
     "exception_report_stream": (stream_jobs.exception_report_stream, sql.EXCEPTION_REPORT_5_SQL),
 }

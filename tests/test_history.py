@@ -78,3 +78,35 @@ def test_readers_never_miss_a_replaced_file(spark, tmp_path):
     stop.set()
     reader.join()
     assert not bad
+
+
+def test_status_runs(spark):
+    """Two systems on one day make one change; a status that stays is one run; repeats change nothing."""
+    rows = {"dms_stock": [{"vin": "a ", "received_on": dt.date(2026, 3, 5)}] * 2,
+            "web_listings": [{"vin": "A", "ingested_at": _at(3, 9)}, {"vin": "a", "ingested_at": _at(7)}],
+            "gps_units": [{"vin": "A", "installed_at": _at(5, 23)}, {"vin": "\t", "installed_at": _at(1)}],
+            "oem_allocations": [], "floorplan_notes": [{"vin": "A", "funded_at": _at(9)}],
+            "vin_master": [{"vin": "A", "first_seen_at": _at(1)}, {"vin": "B", "first_seen_at": _at(2)}]}
+    got = history.exception_history(Sources(spark, frames={t: _table(spark, t, r) for t, r in rows.items()}))
+    day = lambda d: dt.date(2026, 3, d)
+    assert sorted(map(tuple, got.collect()), key=lambda r: (r[0], r[3])) == [
+        ("A", "review", 4, day(1), day(3)), ("A", "ghost_listing", 2, day(3), day(5)),
+        ("A", "aligned", 4, day(5), None), ("B", "review", 4, day(2), None)]
+
+
+def test_open_runs_are_the_report(spark, odd_dir):
+    current = jobs.exception_history(spark, odd_dir).where("valid_to IS NULL").select("vin", "status", "priority")
+    report = jobs.exception_report_5(spark, odd_dir).select("vin", "status", "priority")
+    assert current.exceptAll(report).count() == report.exceptAll(current).count() == 0
+
+
+def test_typing_errors(spark):
+    rows = {t: [] for t in ("web_listings", "oem_allocations", "floorplan_notes")}
+    rows |= {"dms_stock": [{"vin": v} for v in ("abxd", "ABXD ", "BACD", "ABCD", "ABC", "DCBA", "Z", None)],
+             "gps_units": [{"vin": "ABXD"}], "vehicle_sales": [{"vin": "ABDC"}, {"vin": "AACE"}],
+             "vin_master": [{"vin": v} for v in ("ABCD", "ABYD", "Q", "AACD")]}
+    got = history.vin_typo_candidates(Sources(spark, frames={t: _table(spark, t, r) for t, r in rows.items()}))
+    assert sorted((r.vin, r.candidate_vin, r.error, r.position, *r.systems) for r in got.collect()) == [
+        ("AACE", "AACD", "replaced", 4, "sales"), ("ABDC", "ABCD", "swapped", 3, "sales"),
+        ("ABXD", "ABCD", "replaced", 3, "dms", "tracker"), ("ABXD", "ABYD", "replaced", 3, "dms", "tracker"),
+        ("BACD", "AACD", "replaced", 1, "dms"), ("BACD", "ABCD", "swapped", 1, "dms"), ("Z", "Q", "replaced", 1, "dms")]

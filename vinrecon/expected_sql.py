@@ -522,3 +522,50 @@ SOLD_VEHICLE_FOLLOWUP_SQL = f"""WITH {_NOTES}, sales AS (
     WHERE NOT EXISTS (SELECT 1 FROM dms_stock d WHERE {_clean('d.vin')} = s.vin AND d.received_on > s.sold_at::DATE)
 )
 SELECT * FROM counted WHERE advert_updates + fitted_units + open_notes > 0"""
+
+# History -------------------------------------------------------------------------
+
+_SINCE = {"dms_stock": "received_on", "web_listings": "ingested_at", "gps_units": "installed_at",
+          "oem_allocations": "allocated_at", "floorplan_notes": "funded_at", "vin_master": "first_seen_at"}
+
+EXCEPTION_HISTORY_SQL = "WITH entered AS (" + " UNION ALL ".join(
+    f"SELECT {_clean('vin')} AS vin, {_FEED_BITS[t]} AS bit, {day}::DATE AS day FROM {t}"
+    for t, day in _SINCE.items()) + f"""
+), daily AS (
+    SELECT d.vin, d.day,
+           max((e.bit = 1)::INT) AS dms_flag, max((e.bit = 2)::INT) AS listing_flag, max((e.bit = 4)::INT) AS tracker_flag,
+           max((e.bit = 8)::INT) AS oem_flag, max((e.bit = 16)::INT) AS floorplan_flag
+    FROM (SELECT DISTINCT vin, day FROM entered WHERE vin IS NOT NULL AND day IS NOT NULL) d
+    JOIN (SELECT DISTINCT vin, bit, day FROM entered) e ON e.vin = d.vin AND e.day <= d.day
+    GROUP BY d.vin, d.day
+), ruled AS (
+    SELECT vin, day, CASE {_RULES_5} END AS rule FROM daily
+), begun AS (
+    SELECT * FROM ruled QUALIFY rule IS DISTINCT FROM lag(rule) OVER (PARTITION BY vin ORDER BY day)
+)
+SELECT vin, split_part(rule, '|', 1) AS status, split_part(rule, '|', 2)::INTEGER AS priority, day AS valid_from,
+       lead(day) OVER (PARTITION BY vin ORDER BY day) AS valid_to
+FROM begun"""
+
+_SYSTEMS = {"dms_stock": "dms", "web_listings": "listing", "gps_units": "tracker", "oem_allocations": "oem",
+            "floorplan_notes": "floorplan", "vehicle_sales": "sales"}
+
+VIN_TYPO_CANDIDATES_SQL = f"""WITH known AS (
+    SELECT DISTINCT {_clean('vin')} AS candidate_vin FROM vin_master WHERE {_clean('vin')} IS NOT NULL
+), reported AS (""" + " UNION ALL ".join(
+    f"SELECT {_clean('vin')} AS vin, '{system}' AS system FROM {t}" for t, system in _SYSTEMS.items()) + """
+), suspects AS (
+    SELECT vin, list_sort(list(DISTINCT system)) AS systems FROM reported
+    WHERE vin IS NOT NULL AND vin NOT IN (SELECT candidate_vin FROM known) GROUP BY vin
+), close AS (
+    SELECT * FROM suspects JOIN known
+    ON CASE WHEN strlen(vin) = strlen(candidate_vin) THEN hamming(vin, candidate_vin) <= 2 ELSE false END
+), compared AS (
+    SELECT *, [k FOR k IN range(1, length(vin) + 1) IF substr(vin, k, 1) <> substr(candidate_vin, k, 1)] AS places FROM close
+)
+SELECT vin, candidate_vin, CASE len(places) WHEN 1 THEN 'replaced' ELSE 'swapped' END AS error,
+       places[1]::INTEGER AS position, systems
+FROM compared
+WHERE len(places) = 1 OR (len(places) = 2 AND places[2] = places[1] + 1
+    AND substr(vin, places[1], 1) = substr(candidate_vin, places[2], 1)
+    AND substr(vin, places[2], 1) = substr(candidate_vin, places[1], 1))"""

@@ -307,6 +307,16 @@ def vin_master_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.vin_master_gaps(_sources(spark, data_dir))
 
 
+def exception_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Since when, and until when, each vehicle had each status of the five-system report."""
+    return history.exception_history(_sources(spark, data_dir))
+
+
+def vin_typo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unregistered VINs that are probably mistyped, with the registered ones they may stand for."""
+    return history.vin_typo_candidates(_sources(spark, data_dir))
+
+
 def dealer_aging_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.dealer_aging_by_store(_sources(spark, data_dir))
 

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinrecon.functions.keys import clean_key
 from vinrecon.functions.numeric import age_bucket, money_mean
 from vinrecon.operators import latest
-from vinrecon.operators.reconcile import presence_flags
-from vinrecon.profiles import AGE_BUCKET_BOUNDS, FEEDS
+from vinrecon.operators.reconcile import apply_rules, presence_flags
+from vinrecon.profiles import AGE_BUCKET_BOUNDS, FEEDS, FIVE_SOURCE, UNIVERSE, Profile
 from vinrecon.sources.feeds import Sources
 
+#: The column that says since when a row of each source counts.
+SINCE = {"dms": "received_on", "listing": "ingested_at", "tracker": "installed_at", "oem": "allocated_at",
+         "floorplan": "funded_at", "universe": "first_seen_at"}
+
 
 def price_change_history(sources: Sources) -> DataFrame:
     """Per vehicle, how often its asking price changed, and the first and latest price.
@@ -71,3 +77,56 @@ def dealer_aging_by_store(sources: Sources) -> DataFrame:
     return sums.join(names, "dealer_id", "left").select(
         "dealer_id", "dealer_name", "age_bucket", "vehicle_count",
         money_mean(F.col("total"), F.col("vehicle_count"), 0).alias("avg_price"))
+
+
+def exception_history(sources: Sources, profile: Profile = FIVE_SOURCE) -> DataFrame:
+    """Every status a vehicle has had, with the day it began and the day the next one did.
+
+    A row counts from its date on, so a flag that is set stays set, and all
+    that matters of a feed is the vehicle's first day in it: one row per
+    vehicle and task is shuffled. Rows without a date are left out.
+    """
+    names = [*profile.feeds, *([UNIVERSE.name] if profile.use_universe else [])]
+    rows = reduce(DataFrame.unionByName, [
+        sources.feed(n).select(clean_key("vin").alias("vin"), F.lit(n).alias("source"), F.to_date(SINCE[n]).alias("day"))
+        .where("vin IS NOT NULL AND day IS NOT NULL") for n in names])
+    first = rows.groupBy("vin").agg(*[F.min(F.when(F.col("source") == n, F.col("day"))).alias(n) for n in names])
+    days = first.withColumn("valid_from", F.explode(F.array_distinct(F.array_compact(F.array(*names)))))
+    flags = days.select("vin", "valid_from", *[
+        F.coalesce((F.col(n) <= F.col("valid_from")).cast("int"), F.lit(0)).alias(f"{n}_flag") for n in profile.feeds])
+    in_time = Window.partitionBy("vin").orderBy("valid_from")
+    begun = (apply_rules(flags, profile.rules).withColumn("before", F.lag("status").over(in_time))
+             .where("NOT status <=> before"))
+    return begun.select("vin", "status", "priority", "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"))
+
+
+def vin_typo_candidates(sources: Sources) -> DataFrame:
+    """Unregistered VINs with the registered ones that are a single typing error away.
+
+    Two VINs differ in one character exactly when they are equal without it,
+    and in two swapped neighbours when swapping them back makes them equal. So
+    both sides are joined on such spellings, of which few VINs share one. The
+    join is a sort-merge join, since Spark would judge by the size that a side
+    had before it grew into spellings whether to broadcast it.
+    """
+    systems = {**{n: sources.feed(n) for n in FEEDS}, "sales": sources.table("vehicle_sales"),
+               None: sources.table("vin_master")}
+    reported = reduce(DataFrame.unionByName, [
+        rows.select(clean_key("vin").alias("vin"), F.lit(n).cast("string").alias("system")).where("vin IS NOT NULL")
+        for n, rows in systems.items()])
+    known = sources.table("vin_master").select(clean_key("vin").alias("vin")).where("vin IS NOT NULL").distinct()
+
+    one_left_out = F.expr("transform(sequence(1, length(vin)), k -> struct("
+                          "k AS left_out, concat(left(vin, k - 1), substr(vin, k + 1)) AS spelling, k AS position))")
+    swapped_back = F.expr("transform(filter(sequence(1, length(vin)), k -> k < length(vin) AND substr(vin, k, 1) <> "
+                          "substr(vin, k + 1, 1)), k -> struct(0 AS left_out, concat(left(vin, k - 1), "
+                          "substr(vin, k + 1, 1), substr(vin, k, 1), substr(vin, k + 2)) AS spelling, k AS position))")
+    unchanged = F.expr("array(struct(0 AS left_out, vin AS spelling, 0 AS position))")
+    suspects = (reported.groupBy("vin").agg(F.bool_or(F.col("system").isNull()).alias("registered"),
+                                            F.sort_array(F.collect_set("system")).alias("systems"))
+                .where("NOT registered").select("vin", "systems", F.inline(F.concat(one_left_out, swapped_back))))
+    registered = (known.select(F.col("vin").alias("candidate_vin"), F.inline(F.concat(one_left_out, unchanged)))
+                  .drop("position"))
+    return suspects.join(registered.hint("merge"), ["left_out", "spelling"]).select(
+        "vin", "candidate_vin", F.when(F.col("left_out") == 0, "swapped").otherwise("replaced").alias("error"),
+        "position", "systems")
