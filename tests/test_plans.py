@@ -26,7 +26,8 @@ def no_aqe(spark):
     spark.conf.set("spark.sql.adaptive.enabled", old)
 
 
-@pytest.mark.parametrize("job", [jobs.presence_flags, jobs.exception_report_4, jobs.exception_report_5])
+@pytest.mark.parametrize("job", [jobs.presence_flags, jobs.exception_report_4, jobs.exception_report_5,
+                                 jobs.exception_history])
 def test_reconciliation_is_one_shuffle(no_aqe, small_dir, job):
     assert _exchanges(_plan(job(no_aqe, small_dir))) == 1
 
@@ -45,6 +46,16 @@ def test_scan_reads_only_needed_columns(no_aqe, small_dir):
     assert schemas and all(s == "struct<vin:string>" for s in schemas)
 
 
+def test_reports_by_make_read_no_other_attribute(no_aqe, small_dir):
+    for job in (jobs.make_distribution, jobs.status_by_make):
+        read = {c for s in re.findall(r"ReadSchema: struct<([^>]*)>", _plan(job(no_aqe, small_dir))) for c in s.split(",")}
+        assert read == {"vin:string", "make:string", "stock_row_id:bigint", "updated_at:timestamp_ntz"}
+
+
+def test_spellings_of_vins_are_never_broadcast(spark, small_dir):
+    assert "BroadcastExchange" not in _plan(jobs.vin_typo_candidates(spark, small_dir))
+
+
 def test_price_filter_pushed_to_listing_scan(no_aqe, small_dir):
     from pyspark.sql import functions as F
     from vinrecon.sources.feeds import read_table

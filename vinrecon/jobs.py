@@ -164,7 +164,8 @@ def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def make_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.make_distribution(exception_report_4(spark, data_dir), FOUR_SOURCE.top_makes)
+    report = rec.exception_report(_sources(spark, data_dir), FOUR_SOURCE, attributes=["make"])
+    return metrics.make_distribution(report, FOUR_SOURCE.top_makes)
 
 
 def financial_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +211,7 @@ def critical_sample_5(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.status_by_make(exception_report_4(spark, data_dir))
+    return metrics.status_by_make(rec.exception_report(_sources(spark, data_dir), FOUR_SOURCE, attributes=["make"]))
 
 
 # Gaps and work lists --------------------------------------------------------

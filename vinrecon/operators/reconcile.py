@@ -35,6 +35,10 @@ REPORT_FIELDS = {"dms_rec": ("updated_at", "stock_row_id", "make", "model", "mod
                  "lst_rec": ("updated_at", "list_price", "age_days")}
 ALL_FIELDS = {"dms_rec": DMS_RECORD, "lst_rec": LISTING_STATE}
 
+#: The report's attributes and the record each is taken from.
+ATTRIBUTES = {"make": "dms_rec", "model": "dms_rec", "model_year": "dms_rec",
+              "list_price": "lst_rec", "age_days": "lst_rec"}
+
 
 def listing_state(df: DataFrame) -> Column:
     """Struct whose ``max`` is the surviving listing: first by updated_at, then
@@ -106,16 +110,19 @@ def presence_flags(sources: Sources, profile: Profile | None = None,
 
 def attribute_enrichment(sources: Sources, profile: Profile | None = None,
                          feeds: Iterable[str] | None = None, universe: bool = True,
-                         keep_records: bool = False) -> DataFrame:
+                         keep_records: bool = False, attributes: Iterable[str] = tuple(ATTRIBUTES)) -> DataFrame:
     """Presence flags plus make, model and year from the vehicle's latest
     dealer-system record and price and age from its surviving listing.
 
     Attributes stay null when the owning feed lacks the key or is not among
     the feeds; no default label is applied here. With ``keep_records`` the whole chosen records
-    are kept as ``dms_rec`` and ``lst_rec`` for callers that need more fields.
+    are kept as ``dms_rec`` and ``lst_rec`` for callers that need more fields;
+    callers that need less name their ``attributes``, and only those are read.
     """
     names = _feed_names(profile, feeds, universe)
-    fields = ALL_FIELDS if keep_records else REPORT_FIELDS
+    unread = set(ATTRIBUTES) - set(attributes) - {"list_price", "age_days"}  # those two order the listings
+    fields = ALL_FIELDS if keep_records else {
+        record: tuple(f for f in own if f not in unread) for record, own in REPORT_FIELDS.items()}
     aggs = [F.bit_or("bit").cast("int").alias("mask")]
     if DMS.name in names:
         aggs.append(F.max("dms_rec").alias("dms_rec"))
@@ -128,12 +135,7 @@ def attribute_enrichment(sources: Sources, profile: Profile | None = None,
     if LISTING.name not in names:
         grouped = grouped.withColumn(
             "lst_rec", F.lit(None).cast(_struct_type(fields["lst_rec"], LISTING.table)))
-    cols = ["vin", *_flag_columns(names),
-            F.col("dms_rec.make").alias("make"),
-            F.col("dms_rec.model").alias("model"),
-            F.col("dms_rec.model_year").alias("model_year"),
-            F.col("lst_rec.list_price").alias("list_price"),
-            F.col("lst_rec.age_days").alias("age_days")]
+    cols = ["vin", *_flag_columns(names), *[F.col(f"{ATTRIBUTES[a]}.{a}").alias(a) for a in attributes]]
     if keep_records:
         cols += ["dms_rec", "lst_rec"]
     return grouped.select(*cols)
@@ -157,13 +159,13 @@ def status_columns(rules: Iterable[Rule]) -> tuple[Column, Column]:
     return status.otherwise(F.lit(last.status)), priority.otherwise(F.lit(last.priority)).cast("int")
 
 
-def exception_report(sources: Sources, profile: Profile, keep_records: bool = False) -> DataFrame:
+def exception_report(sources: Sources, profile: Profile, keep_records: bool = False,
+                     attributes: Iterable[str] = tuple(ATTRIBUTES)) -> DataFrame:
     """The reconciled report of ``profile``: one row per key with flags,
     attributes, and the first matching status rule with its priority."""
-    enriched = attribute_enrichment(sources, profile, keep_records=keep_records)
+    enriched = attribute_enrichment(sources, profile, keep_records=keep_records, attributes=attributes)
     status, priority = status_columns(profile.rules)
-    report_cols = ["vin", *profile.flag_columns, "make", "model", "model_year",
-                   "list_price", "age_days"]
+    report_cols = ["vin", *profile.flag_columns, *attributes]
     extra = ["dms_rec", "lst_rec"] if keep_records else []
     return enriched.select(*report_cols, status.alias("status"), priority.alias("priority"), *extra)
 
