@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vinrecon.llm import chunk_dedup, packing, simhash, substring_dedup, toxicity
 from vinrecon.llm.jobs import ENGLISH, ranks_file
-from vinrecon.llm.scratch import keep_rows, stored
+from vinrecon.llm.scratch import keep_rows, numbered, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,8 +27,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "text")
-    groups = simhash.near_duplicates(rows, id_column="row")
+    groups = simhash.near_duplicates(numbered(docs.select("text")), id_column="row_id")
     return keep_rows(docs, groups.where("id = component_id").select(F.col("id").alias("row_id")))
 
 
@@ -36,7 +35,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut passages that occur more than once; other texts stay as they are."""
     found = substring_dedup.without_repeats(docs, one_line=False).select(
         F.col("row_id").alias("_row"), "n_removed", "kept_text")
-    others = docs.drop("text").select(F.struct("*").alias("_doc"), F.monotonically_increasing_id().alias("_row"))
+    others = numbered(docs.drop("text").select(F.struct("*").alias("_doc")), "_row")
     new = {"text": F.col("kept_text"),
            "n_chars": F.when(F.col("n_removed") > 0, F.length("kept_text").cast("long")).otherwise(F.col("_doc.n_chars"))}
     return others.join(found, "_row").select(*[new.get(c, F.col(f"_doc.`{c}`")).alias(c) for c in docs.columns])

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from vinrecon.plans.storage import new_run_folder
 
+#: Bits of a row number for the place in the file; 22 more for the file keep it below 2**62.
+ROW_BITS = 40
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and return the table read back.
@@ -32,10 +35,17 @@ def sliced(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Re
 def numbered(df: DataFrame, name: str = "row_id") -> DataFrame:
     """Add a row number that is unique even where the table's own ids repeat.
 
-    The number follows from the file and the place in it, so ``df`` must be a
-    plain read of stored files: reading them again gives the same numbers.
+    The number is the file's place among the table's files, by name, and the
+    row's place in the file. Reading the files again gives the same numbers,
+    however they are split into tasks. ``df`` must be a plain read of stored
+    Parquet files, each read once.
     """
-    return df.withColumn(name, F.monotonically_increasing_id())
+    places = df.withColumn(name, F.struct("_metadata.file_path", "_metadata.row_index"))
+    files = (df.agg(F.sort_array(F.collect_set("_metadata.file_path")).alias("paths"))
+             .select(F.posexplode("paths").alias("file", "path")))
+    number = F.shiftleft(files["file"].cast("long"), ROW_BITS) + places[name]["row_index"]
+    return (places.join(F.broadcast(files), places[name]["file_path"] == files["path"])
+            .withColumn(name, number).drop(files["file"], files["path"]))
 
 
 def keep_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
