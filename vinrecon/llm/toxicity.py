@@ -33,7 +33,7 @@ from vinrecon.llm.scratch import sliced
 ORDER, SPAN, DECAY = 4, 7, 0.7
 #: Codes 1 to 31 stand for letters; 0 is the gap between words.
 LETTERS = 32
-#: Words longer than this are judged in overlapping parts.
+#: Words longer than this are learned and judged in overlapping parts.
 WORD_PART = 32
 LANDMARKS = 400
 CLEAN_WORDS = 20_000
@@ -85,6 +85,12 @@ def _plain(word: str) -> str:
     return NOT_LETTERS.sub("", word)
 
 
+def _parts(word: str) -> list[str]:
+    """The word without digits and signs, in overlapping parts if it is long."""
+    letters = _plain(word)
+    return [letters[k:k + WORD_PART] for k in range(0, max(1, len(letters) - WORD_PART // 2), WORD_PART // 2)]
+
+
 def _judged(words: list[str], weights: np.ndarray) -> np.ndarray:
     """Sum of ``weights`` over the letter sequences of each word, by the root of its length."""
     if not words:
@@ -167,8 +173,7 @@ class ToxicityModel:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Score of each word: that of its worst part, without digits and signs."""
-        parts = [[p[k:k + WORD_PART] for k in range(0, max(1, len(p) - WORD_PART // 2), WORD_PART // 2)]
-                 for p in map(_plain, words)]
+        parts = list(map(_parts, words))
         flat = _judged([x for own in parts for x in own], self.weights)
         starts = np.cumsum([0] + [len(own) for own in parts[:-1]])
         return np.maximum.reduceat(flat, starts) if len(words) else flat
@@ -184,7 +189,7 @@ def train(documents: list[tuple[set[str], int]], seed: int = 0) -> ToxicityModel
     and toxic documents. Without a toxic document every score is near 0.
     """
     rng = np.random.default_rng(seed)
-    plain = [({p for w in words if (p := sys.intern(_plain(w)[:WORD_PART]))}, toxic) for words, toxic in documents]
+    plain = [({sys.intern(p) for w in words for p in _parts(w) if p}, toxic) for words, toxic in documents]
     mixed = [plain[k] for k in rng.permutation(len(plain))]
     learn = [document for k, document in enumerate(mixed) if k % 3] or mixed
     toxic, clean = ([w for w, t in learn if t == side and w] for side in (1, 0))
