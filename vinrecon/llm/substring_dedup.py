@@ -1,11 +1,10 @@
-"""Remove passages that occur more than once, by relative Lempel-Ziv parsing.
-
-Every document is parsed against one reference that indexes the whole corpus:
-blocks of ``window`` words, starting where the words themselves say so, so that
-equal passages are cut alike. A block found in another place begins or extends
-a factor. Blocks overlap, so a repeated passage is one long factor of them;
-only where a factor begins or ends are the windows checked word by word. A word
-belongs to a duplicate span exactly when some window over it occurs elsewhere.
+"""Remove passages that occur more than once, found by counting hashes of word blocks.
+
+Blocks of ``window`` words start where the words themselves say so, so that
+equal passages are cut alike. Blocks found in more than one place are united
+into factors; only where a factor begins or ends are the windows hashed and
+counted one by one. A word belongs to a duplicate span exactly when some window
+over it occurs elsewhere.
 """
 
 from __future__ import annotations
