@@ -4,8 +4,8 @@ A fingerprint's 32 segments of 2 bits are mapped to their bit counts. One
 differing bit changes one count by one, so the Manhattan distance of two count
 vectors never exceeds the number of differing bits. Two vectors within distance
 2 share a grid point within distance 1 of both: joining each vector's own point
-and its direct neighbours finds every possible pair without comparing all of
-them. What is left is verified exactly on the bits.
+and its direct neighbours drops every fingerprint that has no near one. The
+links themselves come from the one-bit changes of the fingerprints left.
 """
 
 from __future__ import annotations
