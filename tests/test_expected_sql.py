@@ -13,6 +13,7 @@ import pytest
 from vinrecon import expected_sql as sql
 from vinrecon import jobs
 from vinrecon.streaming import jobs as stream_jobs
+from vinrecon.streaming import payoffs
 
 TABLES = ("dealers", "dms_stock", "web_listings", "gps_units", "oem_allocations",
           "floorplan_notes", "vin_master", "oem_cancellations", "floorplan_payoffs", "vehicle_sales")
@@ -79,6 +80,15 @@ CASES = {
     "sold_vehicle_followup": (jobs.sold_vehicle_followup, sql.SOLD_VEHICLE_FOLLOWUP_SQL),
     "exception_history": (jobs.exception_history, sql.EXCEPTION_HISTORY_SQL),
     "vin_typo_candidates": (jobs.vin_typo_candidates, sql.VIN_TYPO_CANDIDATES_SQL),
+    "price_at_sale": (jobs.price_at_sale, sql.PRICE_AT_SALE_SQL),
+    "price_outliers": (jobs.price_outliers, sql.PRICE_OUTLIERS_SQL),
+    "days_to_list_curve": (jobs.days_to_list_curve, sql.DAYS_TO_LIST_CURVE_SQL),
+    "double_financing": (jobs.double_financing, sql.DOUBLE_FINANCING_SQL),
+    "floorplan_audit": (jobs.floorplan_audit, sql.FLOORPLAN_AUDIT_SQL),
+    "floorplan_interest_monthly": (jobs.floorplan_interest_monthly, sql.FLOORPLAN_INTEREST_MONTHLY_SQL),
+    "units_far_from_store": (jobs.units_far_from_store, sql.UNITS_FAR_FROM_STORE_SQL),
+    "report_changes": (jobs.report_changes, sql.REPORT_CHANGES_SQL),
+    "late_payoffs_stream": (payoffs.late_payoffs_stream, sql.LATE_PAYOFFS_STREAM_SQL),
     "listing_latest_stream": (stream_jobs.listing_latest_stream, sql.LISTING_LATEST_STATE_SQL),
     "exception_report_stream": (stream_jobs.exception_report_stream, sql.EXCEPTION_REPORT_5_SQL),
 }

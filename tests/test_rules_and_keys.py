@@ -94,7 +94,7 @@ def test_reconcile_small_feeds_with_dirty_keys(spark):
 
 def test_custom_profile_uses_only_its_feeds(spark, small_dir):
     custom = jobs.exception_report_custom(spark, small_dir)
-    assert "tracker_flag" not in custom.columns and "financed_not_listed_exposed" in custom.columns
+    assert "tracker_flag" not in custom.columns and "financed_not_listed_value" in custom.columns
     keys = jobs.key_universe(spark, small_dir)
     flags = jobs.presence_flags(spark, small_dir).where("dms_flag + listing_flag + floorplan_flag > 0")
     assert custom.count() == flags.count() <= keys.count()

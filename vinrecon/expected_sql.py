@@ -569,3 +569,163 @@ FROM compared
 WHERE len(places) = 1 OR (len(places) = 2 AND places[2] = places[1] + 1
     AND substr(vin, places[1], 1) = substr(candidate_vin, places[2], 1)
     AND substr(vin, places[2], 1) = substr(candidate_vin, places[1], 1))"""
+
+# Financing and prices ----------------------------------------------------------------
+
+_ENDED_NOTES = f"""ended AS (
+    SELECT n.*, {_clean('n.vin')} AS cvin, least(n.paid_off_at, p.paid_at) AS repaid_at,
+           n.note_id IN (SELECT note_id FROM floorplan_payoffs) AS confirmed
+    FROM (SELECT DISTINCT * FROM floorplan_notes) n
+    LEFT JOIN (SELECT note_id, min(paid_at) AS paid_at FROM floorplan_payoffs GROUP BY note_id) p ON p.note_id = n.note_id
+)"""
+
+DOUBLE_FINANCING_SQL = f"""WITH {_ENDED_NOTES}, runs AS (
+    SELECT cvin AS vin, lender, principal, funded_at AS a, coalesce(repaid_at, 'infinity'::TIMESTAMP) AS b
+    FROM ended WHERE cvin IS NOT NULL AND coalesce(repaid_at, 'infinity'::TIMESTAMP) > funded_at
+), moments AS (
+    SELECT vin, moment, lead(moment) OVER (PARTITION BY vin ORDER BY moment) AS until
+    FROM (SELECT vin, a AS moment FROM runs UNION SELECT vin, b FROM runs)
+), states AS (
+    SELECT m.vin, m.moment, m.until, count(DISTINCT r.lender) >= 2 AS double, sum(r.principal) AS principal,
+           list(DISTINCT r.lender) AS lenders
+    FROM moments m JOIN runs r ON r.vin = m.vin AND r.a <= m.moment AND r.b > m.moment
+    WHERE m.until IS NOT NULL GROUP BY m.vin, m.moment, m.until
+), marked AS (
+    SELECT *, moment IS DISTINCT FROM lag(until) OVER (PARTITION BY vin ORDER BY moment) AS fresh FROM states WHERE double
+), numbered AS (
+    SELECT *, count(*) FILTER (WHERE fresh) OVER (PARTITION BY vin ORDER BY moment) AS period FROM marked
+)
+SELECT vin, min(moment) AS starts_at, nullif(max(until), 'infinity'::TIMESTAMP) AS ends_at,
+       list_sort(list_distinct(flatten(list(lenders)))) AS lenders, CAST(max(principal) AS DECIMAL(28,2)) AS max_principal
+FROM numbered GROUP BY vin, period"""
+
+FLOORPLAN_AUDIT_SQL = f"""WITH {_ENDED_NOTES}, last_sale AS (
+    SELECT {_clean('vehicle_sales.vin')} AS vin, sold_at FROM vehicle_sales
+    WHERE unwound_at IS NULL AND {_clean('vehicle_sales.vin')} IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY {_clean('vehicle_sales.vin')} ORDER BY sold_at DESC, sale_id DESC) = 1
+), found AS (
+    SELECT e.*, s.sold_at AS sale_time, CASE
+        WHEN e.cvin IS NULL THEN 'no_vin'
+        WHEN s.sold_at >= e.funded_at AND NOT EXISTS (
+            SELECT 1 FROM dms_stock d WHERE {_clean('d.vin')} = e.cvin AND d.received_on > s.sold_at::DATE) THEN 'sold'
+        WHEN e.cvin IN (SELECT {_clean('vin')} FROM dms_stock WHERE {_clean('vin')} IS NOT NULL) THEN 'in_stock'
+        WHEN e.cvin IN (SELECT {_clean('vin')} FROM oem_allocations
+                        WHERE alloc_status <> 'CANCELLED' AND {_clean('vin')} IS NOT NULL) THEN 'allocated'
+        WHEN e.cvin IN (SELECT {_clean('vin')} FROM gps_units
+                        WHERE unit_state <> 'INACTIVE' AND {_clean('vin')} IS NOT NULL) THEN 'tracked'
+        WHEN e.cvin IN (SELECT {_clean('vin')} FROM web_listings WHERE {_clean('vin')} IS NOT NULL) THEN 'advertised'
+        ELSE 'unaccounted' END AS finding
+    FROM ended e LEFT JOIN last_sale s ON s.vin = e.cvin WHERE e.paid_off_at IS NULL AND NOT e.confirmed
+)
+SELECT note_id, cvin AS vin, lender, dealer_id, principal, finding, CASE WHEN finding = 'sold' THEN sale_time END AS sold_at
+FROM found"""
+
+FLOORPLAN_INTEREST_MONTHLY_SQL = f"""WITH {_ENDED_NOTES}, advert AS (
+    SELECT {_clean('vin')} AS vin, min(updated_at)::DATE AS day FROM web_listings GROUP BY 1
+), days AS (
+    SELECT e.note_id, e.dealer_id, e.principal, a.day AS advertised, unnest(generate_series(
+        e.funded_at::DATE, least(e.repaid_at::DATE - 1, e.as_of::DATE), INTERVAL 1 DAY))::DATE AS day
+    FROM ended e LEFT JOIN advert a ON a.vin = e.cvin
+), priced AS (
+    SELECT *, date_trunc('month', day)::DATE AS month, 0.015::DOUBLE / day(last_day(day)) AS rate FROM days
+)
+SELECT dealer_id, month, count(DISTINCT note_id) AS note_count, sum(principal)::DOUBLE * any_value(rate) AS interest,
+       coalesce(sum(principal) FILTER (WHERE advertised IS NULL OR day < advertised), 0)::DOUBLE * any_value(rate) AS unlisted_interest
+FROM priced GROUP BY dealer_id, month"""
+
+LATE_PAYOFFS_STREAM_SQL = f"""WITH {_ENDED_NOTES}, sales AS (
+    SELECT DISTINCT sale_id, {_clean('vin')} AS vin, dealer_id, sold_at FROM vehicle_sales WHERE unwound_at IS NULL
+), sold AS (
+    SELECT e.note_id, e.cvin AS vin, e.lender, e.principal, s.sale_id, s.dealer_id, s.sold_at, e.repaid_at
+    FROM ended e JOIN sales s ON s.vin = e.cvin AND s.sold_at >= e.funded_at
+    QUALIFY row_number() OVER (PARTITION BY e.note_id ORDER BY s.sold_at, s.sale_id) = 1
+)
+SELECT * FROM sold WHERE repaid_at IS NULL OR repaid_at > sold_at + INTERVAL 10 DAY"""
+
+PRICE_AT_SALE_SQL = f"""WITH sales AS (
+    SELECT DISTINCT ON (sale_id) sale_id, {_clean('vin')} AS vin, dealer_id, sold_at, sale_price
+    FROM vehicle_sales WHERE unwound_at IS NULL AND {_clean('vin')} IS NOT NULL
+), updates AS (
+    SELECT {_clean('vin')} AS vin, listing_row_id, list_price, updated_at
+    FROM web_listings WHERE list_price > 0 AND updated_at IS NOT NULL
+), asked AS (
+    SELECT s.sale_id, arg_max(u.list_price, (u.updated_at, u.listing_row_id)) AS asking_price, max(u.updated_at) AS asked_at
+    FROM sales s JOIN updates u ON u.vin = s.vin AND u.updated_at <= s.sold_at GROUP BY s.sale_id
+)
+SELECT s.sale_id, s.vin, s.dealer_id, s.sold_at, s.sale_price, a.asking_price, a.asked_at,
+       a.asking_price - s.sale_price AS discount
+FROM sales s LEFT JOIN asked a ON a.sale_id = s.sale_id"""
+
+PRICE_OUTLIERS_SQL = f"""WITH {_DMS_LATEST}, {_LISTING_LATEST}, priced AS (
+    SELECT d.vin, d.dealer_id, d.make, d.model, d.model_year, l.list_price, l.list_price::DECIMAL(22,4) AS p,
+           upper(d.make) AS ma, upper(d.model) AS mo
+    FROM dms_latest d JOIN listing_latest l ON l.vin = d.vin
+    WHERE l.list_price > 0 AND d.make IS NOT NULL AND d.model IS NOT NULL AND d.model_year <> 0 AND upper(d.make) <> 'UNKNOWN'
+), usual AS (
+    SELECT *, (quantile_disc(p, 0.5) OVER g - quantile_disc(-p, 0.5) OVER g) / 2 AS usual_price
+    FROM priced WINDOW g AS (PARTITION BY ma, mo, model_year)
+), away AS (SELECT *, abs(p - usual_price) AS away FROM usual), spreads AS (
+    SELECT *, (quantile_disc(away, 0.5) OVER g - quantile_disc(-away, 0.5) OVER g) / 2 AS spread
+    FROM away WINDOW g AS (PARTITION BY ma, mo, model_year)
+)
+SELECT vin, dealer_id, make, model, model_year, list_price, usual_price::DOUBLE AS usual_price, spread::DOUBLE AS spread
+FROM spreads WHERE away > 5 * spread"""
+
+DAYS_TO_LIST_CURVE_SQL = f"""WITH {_DMS_LATEST}, received AS (
+    SELECT {_clean('vin')} AS vin, min(received_on) AS day FROM dms_stock GROUP BY 1
+), advert AS (
+    SELECT {_clean('vin')} AS vin, min(updated_at)::DATE AS day FROM web_listings GROUP BY 1
+), waits AS (
+    SELECT d.dealer_id, coalesce(a.day <= t.day, false) AS listed,
+           greatest(0, CASE WHEN a.day <= t.day THEN a.day ELSE t.day END - r.day)::INTEGER AS wait_days
+    FROM dms_latest d JOIN received r ON r.vin = d.vin LEFT JOIN advert a ON a.vin = d.vin
+    CROSS JOIN (SELECT max(exported_at)::DATE AS day FROM dms_stock) t WHERE r.day <= t.day
+), steps AS (
+    SELECT w.dealer_id, w.wait_days, count(*) FILTER (WHERE w.listed) AS listed_count,
+           (SELECT count(*) FROM waits o WHERE o.dealer_id = w.dealer_id AND o.wait_days >= w.wait_days) AS at_risk
+    FROM waits w GROUP BY w.dealer_id, w.wait_days HAVING listed_count > 0
+)
+SELECT s.*, (SELECT product(1 - e.listed_count / e.at_risk) FROM steps e
+             WHERE e.dealer_id = s.dealer_id AND e.wait_days <= s.wait_days) AS share_unlisted
+FROM steps s"""
+
+
+def _km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
+    return (f"2 * 6371 * asin(sqrt(pow(sin(radians({lat_b} - {lat_a}) / 2), 2) + cos(radians({lat_a})) * "
+            f"cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)))")
+
+
+UNITS_FAR_FROM_STORE_SQL = f"""WITH {_DMS_LATEST}, unit AS (
+    SELECT {_clean('gps_units.vin')} AS vin, unit_row_id, latitude, longitude FROM gps_units
+    WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND unit_state <> 'INACTIVE' AND {_clean('gps_units.vin')} IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY {_clean('gps_units.vin')} ORDER BY last_report_at DESC NULLS LAST, unit_row_id DESC) = 1
+), placed AS (SELECT u.*, d.dealer_id FROM dms_latest d JOIN unit u ON u.vin = d.vin), site AS (
+    SELECT dealer_id, median(latitude) AS lat, median(longitude) AS lon FROM placed GROUP BY dealer_id
+), every AS (
+    SELECT p.*, s.dealer_id AS other, {_km('p.latitude', 'p.longitude', 's.lat', 's.lon')} AS km FROM placed p CROSS JOIN site s
+)
+SELECT vin, dealer_id, unit_row_id, latitude, longitude, max(km) FILTER (WHERE other = dealer_id) AS distance_km,
+       arg_min(other, (km, other)) AS nearest_dealer_id
+FROM every GROUP BY vin, dealer_id, unit_row_id, latitude, longitude HAVING distance_km > 50"""
+
+_ATTRIBUTES = ("dms_flag", "listing_flag", "tracker_flag", "oem_flag", "floorplan_flag", "make", "model", "model_year",
+               "list_price", "age_days", "status", "priority")
+
+
+def _earlier(statement: str, day: str) -> str:
+    """``statement`` over only the rows that count from before ``day``."""
+    for table, since in _SINCE.items():
+        statement = statement.replace(f"FROM {table}", f"FROM (SELECT * FROM {table} WHERE {since}::DATE < '{day}')")
+    return statement
+
+
+REPORT_CHANGES_SQL = f"""WITH old AS ({_earlier(EXCEPTION_REPORT_5_SQL, '2026-06-01')}), new AS ({EXCEPTION_REPORT_5_SQL}), both_reports AS (
+    SELECT coalesce(o.vin, n.vin) AS vin,
+           CASE WHEN o.vin IS NULL THEN 'added' WHEN n.vin IS NULL THEN 'removed' ELSE 'changed' END AS change,
+           CASE WHEN o.vin IS NULL OR n.vin IS NULL THEN [] ELSE list_sort(list_filter([{', '.join(
+               f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in _ATTRIBUTES)}], lambda x: x IS NOT NULL)) END
+               AS changed_columns,
+           o.status AS status_before, n.status AS status_after, o.list_price AS price_before, n.list_price AS price_after
+    FROM old o FULL JOIN new n ON n.vin = o.vin
+)
+SELECT * FROM both_reports WHERE change <> 'changed' OR len(changed_columns) > 0"""

@@ -17,11 +17,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vinrecon.operators import audit, followup, gaps, history, latest, metrics, stores
+from vinrecon.operators import audit, financing, followup, gaps, history, latest, metrics, positions, pricing, stores
 from vinrecon.operators import reconcile as rec
 from vinrecon.plans import refresh as refresh_plan
 from vinrecon.plans import snapshot, storage
-from vinrecon.plans.report_store import read_report, write_report
+from vinrecon.plans.report_store import read_report, report_changes as compare_reports, write_report
 from vinrecon.profiles import (FIVE_SOURCE, FLOORPLAN_RISK, FOUR_SOURCE, NO_TRACKING,
                                NOT_MARKETED, OEM_RISK, Exposure, Profile, Rule)
 from vinrecon.sources.feeds import Sources, feed_scan as scan_feeds, key_quarantine
@@ -367,6 +367,72 @@ def sold_vehicle_followup(spark: SparkSession, data_dir: str) -> DataFrame:
     return followup.sold_vehicle_followup(_sources(spark, data_dir))
 
 
+# Prices -----------------------------------------------------------------------
+
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, for operators that read it several times."""
+    folder = storage.new_run_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def price_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Asking price in force when each vehicle was sold, beside the price it fetched."""
+    return pricing.price_at_sale(_sources(spark, data_dir))
+
+
+def price_outliers(spark: SparkSession, data_dir: str, times_spread: float = 5) -> DataFrame:
+    """Advertised stock priced far from what is usual for its make, model and year."""
+    return pricing.price_outliers(_stored(pricing.priced_stock(_sources(spark, data_dir)), "priced-stock"), times_spread)
+
+
+def stock_value_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Asking price to expect for every stock vehicle, advertised or not."""
+    return pricing.stock_value_estimate(_stored(pricing.priced_stock(_sources(spark, data_dir)), "priced-stock"))
+
+
+def days_to_list_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, how long stock waits for its first advert, vehicles that still wait included."""
+    return pricing.days_to_list_curve(_sources(spark, data_dir))
+
+
+# Financing and whereabouts --------------------------------------------------------
+
+def double_financing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which several lenders finance one vehicle."""
+    return financing.double_financing(_sources(spark, data_dir))
+
+
+def floorplan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the vehicle of every open floorplan note is."""
+    return financing.floorplan_audit(_sources(spark, data_dir))
+
+
+def floorplan_interest_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Financing cost per store and month, and how much of it ran before the first advert."""
+    return financing.floorplan_interest_monthly(_sources(spark, data_dir))
+
+
+def units_far_from_store(spark: SparkSession, data_dir: str, more_than_km: float = 50) -> DataFrame:
+    """Stock vehicles whose GPS unit reports from far outside their store."""
+    found = _stored(positions.stock_positions(_sources(spark, data_dir)), "stock-positions")
+    return positions.units_far_from_store(found, more_than_km)
+
+
+def report_changes(spark: SparkSession, data_dir: str, since: dt.date = dt.date(2026, 6, 1),
+                   location: str | None = None) -> DataFrame:
+    """What changed in the five-system report since the day ``since``.
+
+    The report as it stood before that day and today's are stored as two
+    versions at ``location``, by default a new folder, and compared there.
+    """
+    sources, feeds = _sources(spark, data_dir), list(FIVE_SOURCE.feeds)
+    location = location or storage.new_run_folder(spark, "report-changes")
+    reports = history.report_before(sources, FIVE_SOURCE, since), rec.exception_report(sources, FIVE_SOURCE)
+    before, after = [write_report(spark, report, location) for report in reports]
+    return compare_reports(read_report(spark, f"{location}/{before}", feeds), read_report(spark, f"{location}/{after}", feeds))
+
+
 # Audits -----------------------------------------------------------------------
 
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinrecon.functions.keys import clean_code, clean_key
-from vinrecon.operators.latest import dms_latest_record, keyed_rows
+from vinrecon.operators.latest import keyed_rows, latest_dealer
 from vinrecon.sources.feeds import Sources
 
 
@@ -42,8 +42,7 @@ def repaid_note_still_listed(sources: Sources) -> DataFrame:
         F.count("*").alias("note_count"), F.count_if("is_open").alias("open_notes"),
         F.max(F.struct("funded_at", "note_id", "lender")).alias("last"),
         F.max(F.greatest("paid_off_at", "paid_at")).alias("last_paid_at")).where("open_notes = 0"))
-    stock = dms_latest_record(sources).select("vin", "dealer_id", "stock_no")
-    return stock.join(paid, "vin").select("vin", "dealer_id", "stock_no", "note_count", "last.lender", "last_paid_at")
+    return latest_dealer(sources).join(paid, "vin").select("vin", "dealer_id", "stock_no", "note_count", "last.lender", "last_paid_at")
 
 
 def store_conflicts(sources: Sources) -> DataFrame:
@@ -71,7 +70,9 @@ def sold_vehicle_followup(sources: Sources) -> DataFrame:
     """Sold vehicles that are still advertised, tracked or financed.
 
     The latest sale that was not unwound counts; vehicles taken into stock
-    after the day of that sale are left out.
+    after the day of that sale are left out. Advert updates are counted per
+    vehicle and day before they meet the sale, so that a vehicle with very many
+    is folded first; only those of the day of the sale are compared one by one.
     """
     sales = (sources.table("vehicle_sales").withColumn("vin", clean_key("vin"))
              .where("vin IS NOT NULL AND unwound_at IS NULL")
@@ -80,9 +81,15 @@ def sold_vehicle_followup(sources: Sources) -> DataFrame:
     received = keyed_rows(sources, "dms").groupBy("vin").agg(F.max("received_on").alias("received_on"))
     sold = (sales.join(received, "vin", "left")
             .where("received_on IS NULL OR sold_at IS NULL OR received_on <= to_date(sold_at)").drop("received_on"))
-    adverts = (keyed_rows(sources, "listing").select("vin", "listing_row_id", "updated_at")
-               .join(sales.select("vin", "sold_at"), "vin").where("updated_at > sold_at")
-               .select("vin", "listing_row_id").distinct().groupBy("vin").agg(F.count("*").alias("advert_updates")))
+    sale_day = sales.select("vin", "sold_at", F.to_date("sold_at").alias("sale_day"))
+    updates = (keyed_rows(sources, "listing").where("updated_at IS NOT NULL")
+               .select("vin", F.to_date("updated_at").alias("day"), "listing_row_id", "updated_at")
+               .dropDuplicates(["vin", "day", "listing_row_id"]))
+    later_days = (updates.groupBy("vin", "day").agg(F.count("*").alias("updates"))
+                  .join(sale_day, "vin").where("day > sale_day").select("vin", "updates"))
+    same_day = (updates.join(sale_day.withColumnRenamed("sale_day", "day"), ["vin", "day"]).where("updated_at > sold_at")
+                .groupBy("vin").agg(F.count("*").alias("updates")))
+    adverts = later_days.unionByName(same_day).groupBy("vin").agg(F.sum("updates").alias("advert_updates"))
     units = (keyed_rows(sources, "tracker").where("NOT unit_state <=> 'INACTIVE'").select("vin", "unit_row_id").distinct()
              .groupBy("vin").agg(F.count("*").alias("fitted_units")))
     notes = _notes(sources).where("is_open").groupBy("vin").agg(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from vinrecon.functions.keys import clean_key
 from vinrecon.functions.numeric import age_bucket, money_mean
 from vinrecon.operators import latest
-from vinrecon.operators.reconcile import apply_rules, presence_flags
-from vinrecon.profiles import AGE_BUCKET_BOUNDS, FEEDS, FIVE_SOURCE, UNIVERSE, Profile
+from vinrecon.operators.reconcile import apply_rules, attribute_enrichment, exception_report, presence_flags
+from vinrecon.profiles import AGE_BUCKET_BOUNDS, ALL_SOURCES, FEEDS, FIVE_SOURCE, UNIVERSE, Profile
 from vinrecon.sources.feeds import Sources
 
 #: The column that says since when a row of each source counts.
@@ -68,10 +69,10 @@ def vin_master_gaps(sources: Sources) -> DataFrame:
 
 def dealer_aging_by_store(sources: Sources) -> DataFrame:
     """Per store, listed stock by age bucket with its mean asking price in whole dollars."""
-    stock = latest.dms_latest_record(sources).select("vin", "dealer_id")
-    listed = latest.listing_latest(sources).where("list_price > 0 AND age_days IS NOT NULL")
+    vehicles = attribute_enrichment(sources, feeds=["dms", "listing"], universe=False, keep_records=True)
     label, _ = age_bucket(F.col("age_days"), AGE_BUCKET_BOUNDS)
-    sums = (stock.join(listed.select("vin", "list_price", label.alias("age_bucket")), "vin")
+    sums = (vehicles.where("dms_flag = 1 AND list_price > 0 AND age_days IS NOT NULL")
+            .select("dms_rec.dealer_id", "list_price", label.alias("age_bucket"))
             .groupBy("dealer_id", "age_bucket").agg(F.count("*").alias("vehicle_count"), F.sum("list_price").alias("total")))
     names = sources.table("dealers").select("dealer_id", "dealer_name")
     return sums.join(names, "dealer_id", "left").select(
@@ -100,6 +101,13 @@ def exception_history(sources: Sources, profile: Profile = FIVE_SOURCE) -> DataF
     return begun.select("vin", "status", "priority", "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"))
 
 
+def report_before(sources: Sources, profile: Profile, since: dt.date) -> DataFrame:
+    """The report of ``profile`` over only those rows that count from a day before ``since`` on."""
+    tables = {n: sources.feed(n) for n in [*profile.feeds, *([UNIVERSE.name] if profile.use_universe else [])]}
+    earlier = {ALL_SOURCES[n].table: rows.where(F.to_date(SINCE[n]) < F.lit(since)) for n, rows in tables.items()}
+    return exception_report(Sources(sources.spark, frames=earlier), profile)
+
+
 def vin_typo_candidates(sources: Sources) -> DataFrame:
     """Unregistered VINs with the registered ones that are a single typing error away.
 

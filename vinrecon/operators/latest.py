@@ -27,6 +27,13 @@ def keyed_rows(sources: Sources, feed: str) -> DataFrame:
     return df.withColumn("vin", clean_key("vin")).where(F.col("vin").isNotNull())
 
 
+def latest_dealer(sources: Sources) -> DataFrame:
+    """Per vehicle in stock, ``dealer_id`` and ``stock_no`` of its latest dealer-system record."""
+    return (keyed_rows(sources, "dms").groupBy("vin")
+            .agg(F.max(F.struct("updated_at", "stock_row_id", "dealer_id", "stock_no")).alias("r"))
+            .select("vin", "r.dealer_id", "r.stock_no"))
+
+
 def _latest_with_count(rows: DataFrame, record: Column, row_id: str, count: str) -> DataFrame:
     """Per vehicle, the greatest ``record`` as ``r`` and its number of distinct row ids."""
     newest = rows.groupBy("vin").agg(F.max(record).alias("r"))

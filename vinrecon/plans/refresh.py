@@ -17,7 +17,9 @@ Order of work, and what each step guarantees:
    step. Until then, and after any failure, readers see the previous document.
 
 A run that stops anywhere leaves only unreferenced staging folders and
-versions behind, so rerunning from scratch publishes the same document.
+versions behind, so rerunning from scratch publishes the same document. A run
+that succeeds removes its staging folder. Old report versions stay readable;
+:func:`vinrecon.plans.report_store.outdated_versions` lists those to expire.
 """
 
 from __future__ import annotations
@@ -66,11 +68,12 @@ def refresh(spark: SparkSession, data_dir: str, profile: Profile, as_of: dt.date
     stored = spark.read.parquet(f"{report_location.rstrip('/')}/{version}")
 
     snap = snapshot.dashboard(spark, stored, as_of, profile)
-    document = snapshot.write_document(spark, snapshot.to_json_document(snap),
-                                       f"{publish_location.rstrip('/')}/_staging/{uuid.uuid4().hex}")
+    staging = f"{publish_location.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    document = snapshot.write_document(spark, snapshot.to_json_document(snap), staging)
     storage.commit_version(spark, report_location, version)
     published = f"{publish_location.rstrip('/')}/{snapshot.DOCUMENT_NAME}"
     storage.replace_file(spark, document, published)
+    storage.remove_own_folder(spark, staging)
     if after_publish is not None:
         try:
             after_publish(published)

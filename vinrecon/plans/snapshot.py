@@ -156,4 +156,5 @@ def publish(spark: SparkSession, document: DataFrame, location: str,
     written = write_document(spark, document, staging)
     target = f"{location.rstrip('/')}/{name}"
     storage.replace_file(spark, written, target)
+    storage.remove_own_folder(spark, staging)
     return target

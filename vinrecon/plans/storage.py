@@ -13,6 +13,7 @@ swapped the same way.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import uuid
@@ -159,11 +160,26 @@ def current_version(spark: SparkSession, table_location: str) -> str:
 
 
 def new_version_folder(table_location: str) -> tuple[str, str]:
-    """(version name, folder) for a new, not yet visible version."""
-    name = f"v-{uuid.uuid4().hex}"
+    """(version name, folder) for a new, not yet visible version. Names sort by the time of the call."""
+    name = f"v-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
     return name, f"{table_location.rstrip('/')}/{name}"
 
 
+def older_versions(spark: SparkSession, table_location: str) -> list[str]:
+    """Names of the versions older than the current one, the newest first.
+
+    Newer ones are left out: another run may still be writing them.
+    """
+    current = current_version(spark, table_location).rsplit("/", 1)[1]
+    names = [n for n in list_names(spark, table_location) if n.startswith("v-") and n < current]
+    return sorted(names, reverse=True)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the calling run made under a name of its own."""
+    _fs(spark, folder).delete(_path(spark, folder), True)
+
+
 def commit_version(spark: SparkSession, table_location: str, version: str) -> None:
     """Make ``version`` the current one in a single pointer swap."""
     write_text_file(spark, f"{table_location.rstrip('/')}/{POINTER}", version)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import warnings
 from collections.abc import Iterable, Iterator
 
@@ -14,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from vinrecon.functions.keys import clean_key
-from vinrecon.plans.storage import is_directory
+from vinrecon.plans import storage
 from vinrecon.profiles import ALL_SOURCES, FEEDS, UNIVERSE, Feed
 from vinrecon.sources.schemas import TABLES
 
@@ -55,17 +56,23 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str, exact:
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
+#: What makes a stored file the same file as one checked before.
+FILE_IDENTITY = ["path", "modificationTime", "length"]
+
+
 def check_part_files(spark: SparkSession, folder: str, declared: T.StructType, exact: bool = False) -> None:
     """Raise :class:`SchemaMismatch` unless every Parquet file in ``folder`` has the declared columns.
 
     Spark infers a table's schema from one of its files, and reads a column
     that another file lacks as nulls. So the footers of all files are read
     here, in tasks; a table that is a single file has been checked already.
-    On a file system that Arrow cannot open, only a warning is given.
+    What was found is kept in the shared work folder, so later reads open only
+    files that are new or changed since. On a file system that Arrow cannot
+    open, only a warning is given.
     """
-    if not is_directory(spark, folder):
+    if not storage.is_directory(spark, folder):
         return
-    files = spark.read.format("binaryFile").load(folder).select("path")
+    files = spark.read.format("binaryFile").load(folder).select(*FILE_IDENTITY)
     first = files.first()
     if first is None:
         return
@@ -84,11 +91,23 @@ def check_part_files(spark: SparkSession, folder: str, declared: T.StructType, e
                     stored = pq.read_schema(file)
                 try:
                     check_schema(from_arrow_schema(stored, prefer_timestamp_ntz=True), declared, uri, exact)
+                    found.append(None)
                 except SchemaMismatch as exc:
                     found.append(str(exc))
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["problem"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())],
+                                             names=[*FILE_IDENTITY, "problem"])
+
+    columns = "path string, modificationTime timestamp, length long, problem string"
+    what = hashlib.sha256(f"{folder}\n{declared.json()}\n{exact}".encode()).hexdigest()
+    checked = f"{storage.shared_root(spark)}/checked-files/{what[:32]}"
+
+    def known() -> DataFrame:
+        return spark.read.schema(columns).parquet(checked)
 
-    bad = files.mapInArrow(problems, "problem string").first()
+    new = files.join(known(), FILE_IDENTITY, "left_anti") if storage.exists(spark, checked) else files
+    if not new.isEmpty():
+        new.mapInArrow(problems, columns).write.mode("append").parquet(checked)
+    bad = known().where("problem IS NOT NULL").join(files, FILE_IDENTITY, "left_semi").first()
     if bad is not None:
         raise SchemaMismatch(bad.problem)
 

@@ -114,8 +114,9 @@ class StreamLocations:
         return cls(f"{root}/checkpoint", f"{root}/table", f"{root}/summary")
 
 
-def _start(changes: DataFrame, log: UpsertLog, locations: StreamLocations, name: str,
-           available_now: bool, processing_time: str | None, after_batch=None) -> StreamingQuery:
+def start_upserting(changes: DataFrame, log: UpsertLog, locations: StreamLocations, name: str,
+                    available_now: bool, processing_time: str | None, after_batch=None) -> StreamingQuery:
+    """Start a query that upserts the rows that ``changes`` emits into ``log``."""
     log.claim(locations.checkpoint)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -139,8 +140,8 @@ def start_listing_latest(spark: SparkSession, data_dir: str, locations: StreamLo
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     sources = stream_sources(spark, data_dir, ["web_listings"], max_files_per_trigger)
     log = UpsertLog(spark, locations.table, "vin", LISTING_LATEST_SCHEMA)
-    return _start(listing_state_stream(sources), log, locations, "listing_latest",
-                  available_now, processing_time)
+    return start_upserting(listing_state_stream(sources), log, locations, "listing_latest",
+                           available_now, processing_time)
 
 
 def start_presence_flags(spark: SparkSession, data_dir: str, locations: StreamLocations,
@@ -149,8 +150,8 @@ def start_presence_flags(spark: SparkSession, data_dir: str, locations: StreamLo
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     sources = stream_sources(spark, data_dir, profile.tables, max_files_per_trigger)
     log = UpsertLog(spark, locations.table, "vin", presence_schema(profile))
-    return _start(rec.presence_flags(sources, profile), log, locations, "presence_flags",
-                  available_now, processing_time)
+    return start_upserting(rec.presence_flags(sources, profile), log, locations, "presence_flags",
+                           available_now, processing_time)
 
 
 def start_exception_report(spark: SparkSession, data_dir: str, locations: StreamLocations,
@@ -170,8 +171,8 @@ def start_exception_report(spark: SparkSession, data_dir: str, locations: Stream
         def after(batch_id: int) -> None:
             summary.replace(metrics.exception_summary(log.current(up_to=batch_id)), batch_id)
 
-    return _start(rec.exception_report(sources, profile), log, locations, "exception_report",
-                  available_now, processing_time, after)
+    return start_upserting(rec.exception_report(sources, profile), log, locations, "exception_report",
+                           available_now, processing_time, after)
 
 
 def maintained_table(spark: SparkSession, locations: StreamLocations,
@@ -183,7 +184,8 @@ def maintained_summary(spark: SparkSession, locations: StreamLocations) -> DataF
     return VersionedTable(spark, locations.summary, SUMMARY_SCHEMA).current()
 
 
-def _run(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for a query over the data present; raise what stopped it, if anything did."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -193,7 +195,7 @@ def listing_latest_stream(spark: SparkSession, data_dir: str,
                           locations: StreamLocations | None = None) -> DataFrame:
     """Current listing state per vehicle, maintained from the listing stream."""
     locations = locations or StreamLocations.fresh(spark, "listing_latest")
-    _run(start_listing_latest(spark, data_dir, locations, available_now=True))
+    run_to_end(start_listing_latest(spark, data_dir, locations, available_now=True))
     return maintained_table(spark, locations, LISTING_LATEST_SCHEMA)
 
 
@@ -201,7 +203,7 @@ def presence_flags_stream(spark: SparkSession, data_dir: str,
                           locations: StreamLocations | None = None) -> DataFrame:
     """Five-system presence flags per vehicle, maintained from the feed streams."""
     locations = locations or StreamLocations.fresh(spark, "presence_flags")
-    _run(start_presence_flags(spark, data_dir, locations, available_now=True))
+    run_to_end(start_presence_flags(spark, data_dir, locations, available_now=True))
     return maintained_table(spark, locations, presence_schema(FIVE_SOURCE))
 
 
@@ -209,7 +211,7 @@ def exception_report_stream(spark: SparkSession, data_dir: str,
                             locations: StreamLocations | None = None) -> DataFrame:
     """Five-system exception report, upserted per vehicle from the feed streams."""
     locations = locations or StreamLocations.fresh(spark, "exception_report")
-    _run(start_exception_report(spark, data_dir, locations, available_now=True))
+    run_to_end(start_exception_report(spark, data_dir, locations, available_now=True))
     return maintained_table(spark, locations, report_schema(list(FIVE_SOURCE.feeds)))
 
 
@@ -217,5 +219,5 @@ def exception_summary_stream(spark: SparkSession, data_dir: str,
                              locations: StreamLocations | None = None) -> DataFrame:
     """Five-system status summary, replaced after every micro-batch of the feed streams."""
     locations = locations or StreamLocations.fresh(spark, "exception_summary")
-    _run(start_exception_report(spark, data_dir, locations, available_now=True, with_summary=True))
+    run_to_end(start_exception_report(spark, data_dir, locations, available_now=True, with_summary=True))
     return maintained_summary(spark, locations)
