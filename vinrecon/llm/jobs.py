@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vinrecon.llm import byte_bpe, chunk_dedup, packing, sharding, simhash, substring_dedup, toxicity
+from vinrecon.llm import byte_bpe, chunk_dedup, packing, sentence_pieces, sharding, simhash, substring_dedup, toxicity
 
 #: Public rank files in the folder that TOKENIZER_DIR names.
 MANY_LANGUAGES, ENGLISH = "byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.tiktoken"
+#: SentencePiece model in the same folder.
+PIECES = "piece_bpe_32k.model"
 
 
 def ranks_file(name: str) -> str:
@@ -51,6 +53,15 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document in SentencePiece ids and decode it again: token count and digests of both."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    path = ranks_file(PIECES)
+    return sentence_pieces.decoded(sentence_pieces.encoded(docs, path), path).select(
+        F.col("id").alias("doc_id"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document, or piece of a long one, in training sequences of 1024 tokens."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")

@@ -6,7 +6,7 @@ leftmost of equals; the best pair is merged, which makes up to two new pairs,
 until none is left. Characters outside the vocabulary become their bytes.
 
 No merge can cross a place that no vocabulary piece spans, so texts are cut
-where a word ends and white space begins, and each different part is encoded
+where white space begins, and each different part of an Arrow batch is encoded
 once. Every part is compared with the sentencepiece library before its ids are
 used, a batch of them at a time.
 """
@@ -15,10 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -28,7 +28,7 @@ from vinrecon.llm.scratch import sliced
 #: Stands for a space inside pieces.
 SPACE = "▁"
 #: Parts remembered by a worker, and the most characters of one that is.
-REMEMBERED, REMEMBERED_CHARS = 300_000, 40
+REMEMBERED, REMEMBERED_CHARS = 500_000, 40
 
 
 class AgendaEncoder:
@@ -37,13 +37,13 @@ class AgendaEncoder:
     def __init__(self, model: SentencePieceProcessor):
         ids = range(model.get_piece_size())
         plain = [k for k in ids if not (model.is_byte(k) or model.is_control(k) or model.is_unknown(k))]
-        self.ids = {model.id_to_piece(k): k for k in plain}
+        pieces = {model.id_to_piece(k): k for k in plain}
         #: Pieces and their place in the agenda: the lower, the sooner they are merged.
-        self.order = {piece: -model.get_score(k) for piece, k in self.ids.items()}
-        self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        words_end = all(SPACE not in piece.lstrip(SPACE) for piece in self.ids)
-        #: Cuts a text into parts that encode on their own.
-        self.parts = regex.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if words_end else "(?s:.+)").findall
+        self.order = {piece: -model.get_score(k) for piece, k in pieces.items()}
+        self.ids = {piece: k.to_bytes(4, "little") for piece, k in pieces.items()}
+        self.bytes = [model.piece_to_id(f"<0x{b:02X}>").to_bytes(4, "little") for b in range(256)]
+        if any(SPACE in piece.lstrip(SPACE) for piece in pieces):
+            raise ValueError("the vocabulary has pieces that go on behind a space")
 
     def merged(self, text: str) -> list[str]:
         """The symbols left when no two neighbours can be merged."""
@@ -54,7 +54,7 @@ class AgendaEncoder:
         while agenda:
             _, left, right, pair = heappop(agenda)
             # A pair is stale once either symbol was merged with another one.
-            if not symbols[left] or not symbols[right] or len(symbols[left]) + len(symbols[right]) != len(pair):
+            if not symbols[right] or symbols[left] + symbols[right] != pair:
                 continue
             symbols[left], symbols[right] = pair, ""
             behind = after[left] = after[right]
@@ -70,16 +70,13 @@ class AgendaEncoder:
                     heappush(agenda, (order[new], ahead, left, new))
         return [s for s in symbols if s]
 
-    def encode(self, text: str) -> list[int]:
-        found: list[int] = []
-        for symbol in self.merged(text):
-            known = self.ids.get(symbol)
-            found += [known] if known is not None else [self.bytes[b] for b in symbol.encode()]
-        return found
+    def encode(self, text: str) -> bytes:
+        """The text's piece ids as little-endian 32-bit numbers."""
+        return b"".join([self.ids.get(s) or b"".join([self.bytes[b] for b in s.encode()]) for s in self.merged(text)])
 
 
 class _Parts(dict):
-    """Ids of parts of text, as little-endian 32-bit numbers; new parts are listed until checked."""
+    """Ids of parts of text; new parts are listed until checked."""
 
     shared: dict[str, _Parts] = {}
 
@@ -91,29 +88,47 @@ class _Parts(dict):
     def __missing__(self, part: str) -> bytes:
         ids = self.encoder.encode(part)
         self.unchecked.append((part, ids))
-        packed = np.array(ids, "<u4").tobytes()
         if len(part) <= REMEMBERED_CHARS:
-            self[part] = packed
-        return packed
+            self[part] = ids
+        return ids
 
     def check(self) -> None:
-        """Raise if the library encodes any new part otherwise. Parts that begin with white space follow a word."""
+        """Raise if the library encodes any new part otherwise, behind a word where it begins with white space."""
         follows = [part.startswith(SPACE) for part, _ in self.unchecked]
         texts = ["a" * after + part.replace(SPACE, " ") for after, (part, _) in zip(follows, self.unchecked)]
-        for after, (part, ids), want in zip(follows, self.unchecked, self.model.encode(texts, num_threads=1)):
-            if self.word * after + ids != want:
-                raise ValueError(f"not a vocabulary learned by merging: {part[:100]!r} gives {ids[:50]}, the library {want[:50]}")
+        want = [ids[after * len(self.word):] for after, ids in zip(follows, self.model.encode(texts, num_threads=1))]
+        if b"".join([ids for _, ids in self.unchecked]) != np.fromiter(chain.from_iterable(want), "<u4").tobytes():
+            raise ValueError("the library encodes these texts otherwise: is the vocabulary one learned by merging?")
         self.unchecked.clear()
         if len(self) > REMEMBERED:
             self.clear()
 
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of every text, whose parts are cut at each white space behind another character."""
+        whole = pa.array([self.model.normalize(text) for text in texts], pa.large_string())
+        _, offsets, data = whole.buffers()
+        ends = np.frombuffer(offsets, "<i8", len(texts) + 1)
+        letters = np.frombuffer(data or b"", np.uint8)[:ends[-1]]
+        mark = SPACE.encode()
+        spaces = np.flatnonzero((letters[:-2] == mark[0]) & (letters[1:-1] == mark[1]) & (letters[2:] == mark[2]))
+        behind_space = 1 + np.flatnonzero(np.diff(spaces) == len(mark))
+        cut = np.zeros(len(letters) + 1, bool)
+        cut[ends] = cut[np.delete(spaces, behind_space)] = True
+        starts = np.flatnonzero(cut)
+        parts = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(letters)).dictionary_encode()
+        known = [self[part] for part in parts.dictionary.to_pylist()]
+        self.check()
+        places, first = parts.indices.to_numpy(), np.searchsorted(starts, ends)
+        return [b"".join([known[k] for k in places[a:b]]) for a, b in zip(first, first[1:])]
+
 
 def encoded(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id, ids`` of every row: the whole text's piece ids, begin and end ids included.
 
     ``ids`` holds little-endian unsigned 32-bit integers. Null and empty texts
     have only the begin and end ids; strings of control pieces are ordinary
-    text; repeated rows repeat; other columns are ignored.
+    text; repeated rows repeat; other columns are ignored; an empty table gives
+    no rows.
     """
     with open(model_path, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -122,13 +137,11 @@ def encoded(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_co
         if model_path not in _Parts.shared:
             _Parts.shared[model_path] = _Parts(SentencePieceProcessor(model_proto=model.value))
         parts = _Parts.shared[model_path]
-        split, normalized = parts.encoder.parts, parts.model.normalize
         begin, end = (k.to_bytes(4, "little") for k in (parts.model.bos_id(), parts.model.eos_id()))
         for batch in sliced(batches):
-            ids = [b"".join([begin, *map(parts.__getitem__, split(normalized(text.as_py() or ""))), end])
-                   for text in batch.column(1)]
-            parts.check()
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["id", "ids"])
+            found = parts.encode([text or "" for text in batch.column(1).to_pylist()])
+            ids = pa.array([begin + inner + end for inner in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["id", "ids"])
 
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     return source.mapInArrow(run, "id long, ids binary")

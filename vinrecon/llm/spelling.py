@@ -9,13 +9,12 @@ that beginning are skipped.
 Two words one edit apart agree in the first half of the shorter one or in the
 rest of it, counted from the end. Hence the vocabulary is dealt into groups
 with equal halves, once as it is and once spelled backwards; no scan runs over
-more than one group, and groups of many words are scanned by several tasks.
+more than one group, and groups of many words are scanned in blocks.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
@@ -30,28 +29,19 @@ from vinrecon.llm.scratch import sliced, stored
 RUN = rb"[a-z\xc0-\xff]{%d,}"
 #: Different words that a task counts before it passes them on.
 COUNTED_TOGETHER = 200_000
-#: Words of a group that one task compares with all of the group.
+#: Words of a group that are compared with as many others at a time.
 SCANNED_TOGETHER = 20_000
 TOO_FAR = 2
 
 
-def word_counts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_letters: int = 5,
-                misspell_every: int = 0) -> DataFrame:
+def word_counts(docs: DataFrame, text_column: str = "text", least_letters: int = 5) -> DataFrame:
     """``word, n``: maximal runs of Latin letters in all texts, and how often each occurs.
 
-    Only A-Z is lower-cased. Shorter words and null texts are left out. With
-    ``misspell_every``, about one word in so many loses a letter first, chosen
-    by a hash of its document's id and itself: made-up errors to find again.
+    Only A-Z is lower-cased. Shorter runs and null texts are left out; repeated
+    rows count again; other columns are ignored.
     """
     runs = re.compile(RUN % least_letters).findall
 
-    def misspelt(word: bytes, start: int) -> bytes:
-        mark = zlib.crc32(word if word.isascii() else word.decode("latin-1").encode(), start)
-        if mark % misspell_every:
-            return word
-        gone = mark % len(word)
-        return word[:gone] + word[gone + 1:]
-
     def rows(counts: Counter) -> pa.RecordBatch:
         words = pa.array([w.decode("latin-1") for w in counts], pa.string())
         return pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], names=["word", "n"])
@@ -59,20 +49,16 @@ def word_counts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in sliced(batches):
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for text in batch.column(0):
                 # Letters beyond Latin-1 become question marks, which end a run just as well.
-                found = runs((text.as_py() or "").encode("latin-1", "replace").lower())
-                if misspell_every:
-                    start = zlib.crc32(f"{'' if key is None else key}:".encode())
-                    found = [w for w in (misspelt(w, start) for w in found) if len(w) >= least_letters]
-                counts.update(found)
+                counts.update(runs((text.as_py() or "").encode("latin-1", "replace").lower()))
             if len(counts) > COUNTED_TOGETHER:
                 yield rows(counts)
                 counts.clear()
         yield rows(counts)
 
-    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return source.mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    texts = docs.select(F.col(text_column).alias("text"))
+    return texts.mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 class SortedWords:
@@ -139,53 +125,57 @@ class SortedWords:
 
 
 def _groups(vocabulary: DataFrame) -> DataFrame:
-    """Words by what near ones share: ``backwards, size, half, part, asks, spelled, n``.
+    """Words by what near ones share: ``backwards, size, half, cell, asks, listed, spelled, n``.
 
     A word is in the groups of its own length and of one less, since near words
-    differ by one at most. It ``asks`` for near ones in the former only, once.
+    differ by one at most. In the former it ``asks`` for near ones. A group of
+    many words is dealt into parts, and each pair of parts is a cell: those of
+    the one part ask, those of the other are listed.
     """
     spelled = vocabulary.select("n", F.explode(F.expr(
         "array(struct(false AS backwards, word AS spelled), struct(true AS backwards, reverse(word) AS spelled))")).alias("s"))
     sized = spelled.select("n", "s.*", F.explode(F.expr("array(length(s.spelled), length(s.spelled) - 1)")).alias("size"))
-    half = F.expr("left(spelled, IF(backwards, size - size div 2, size div 2))")
     keys = ["backwards", "size", "half"]
-    keyed = sized.withColumn("half", half)
+    keyed = sized.withColumn("half", F.expr("left(spelled, IF(backwards, size - size div 2, size div 2))"))
     many = (keyed.groupBy(*keys).agg(F.count("*").alias("words")).where(F.col("words") > SCANNED_TOGETHER)
             .select(*keys, F.ceil(F.col("words") / SCANNED_TOGETHER).cast("int").alias("parts")))
-    return (keyed.join(many, keys, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-            .withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
-            .withColumn("asks", (F.length("spelled") == F.col("size")) & (F.pmod(F.hash("spelled"), "parts") == F.col("part")))
-            .select(*keys, "part", "asks", "spelled", "n"))
+    parts = keyed.join(many, keys, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    cells = (parts.withColumn("part", F.expr("pmod(hash(spelled), parts)"))
+             .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+             .withColumn("cell", F.explode(F.expr("array_distinct(array(struct(part AS asking, other AS listing), struct(other AS asking, part AS listing)))"))))
+    asks = (F.length("spelled") == F.col("size")) & (F.col("cell.asking") == F.col("part"))
+    return cells.select(*keys, "cell", asks.alias("asks"), (F.col("cell.listing") == F.col("part")).alias("listed"), "spelled", "n")
 
 
 def _near_in_group(backwards: bool, size: int, half: str, rows: list[tuple]) -> Iterator[tuple]:
-    """``word, near words, largest n among them, the least word with it`` for a sorted group."""
+    """``word, near words, largest n among them, the least word with it`` for a sorted cell of a group."""
     first_half = size // 2
-    listed = SortedWords([spelled for spelled, _, _ in rows], len(half))
-    found: dict[int, tuple] = {}
-
-    def add(k: int, other: int) -> None:
-        n, word = rows[other][1], listed.words[other]
-        word = word[::-1] if backwards else word
-        many, best, least = found.get(k, (0, -1, ""))
-        if n > best or (n == best and word < least):
-            best, least = n, word
-        found[k] = many + 1, best, least
-
-    for k, (spelled, _, asks) in enumerate(rows):
+    listed = [(spelled, n) for spelled, n, _, is_listed in rows if is_listed]
+    scanned = SortedWords([spelled for spelled, _ in listed], len(half))
+    found: dict[str, tuple] = {}
+
+    def add(word: str, near: str, n: int) -> None:
+        many, best, least = found.get(word, (0, -1, ""))
+        if n > best or (n == best and near < least):
+            best, least = n, near
+        found[word] = many + 1, best, least
+
+    for spelled, n, asks, _ in rows:
         if not asks:
             continue
-        for other in listed.near(spelled):
-            near = listed.words[other]
-            # Pairs that share their first half, too, are found there.
-            if backwards and spelled[::-1][:first_half] == near[::-1][:first_half]:
-                continue
-            add(k, other)
+        word = spelled[::-1] if backwards else spelled
+        for place in scanned.near(spelled):
+            near, near_n = listed[place]
+            if backwards:
+                near = near[::-1]
+                # Pairs that share their first half, too, are found there.
+                if word[:first_half] == near[:first_half]:
+                    continue
+            add(word, near, near_n)
             if len(near) > size:  # it doesn't ask in this group
-                add(other, k)
-    for k, values in found.items():
-        word = listed.words[k]
-        yield (word[::-1] if backwards else word, *values)
+                add(near, word, n)
+    for word, values in found.items():
+        yield word, *values
 
 
 def near_words(vocabulary: DataFrame) -> DataFrame:
@@ -195,12 +185,12 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     Of equally frequent near words, the least in code-point order is named.
     Words without a near one are left out.
     """
-    keys = ["backwards", "size", "half", "part"]
+    keys = ["backwards", "size", "half", "cell"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns]))
         for (backwards, size, half, _), group in groupby(rows, key=lambda row: row[:4]):
-            members = [(spelled, n, asks) for *_, asks, spelled, n in group]
+            members = [(spelled, n, asks, listed) for *_, asks, listed, spelled, n in group]
             if len(members) > 1 and (found := list(_near_in_group(backwards, size, half, members))):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(values, kind) for values, kind in zip(zip(*found), (pa.string(), pa.int64(), pa.int64(), pa.string()))],
