@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vinrecon.llm import byte_bpe, chunk_dedup, packing, sentence_pieces, sharding, simhash, substring_dedup, toxicity
+from vinrecon.llm import byte_bpe, chunk_dedup, packing, sentence_pieces, sharding, simhash, substring_dedup, toxicity, whitening
 
 #: Public rank files in the folder that TOKENIZER_DIR names.
 MANY_LANGUAGES, ENGLISH = "byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.tiktoken"
@@ -79,3 +79,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return substring_dedup.without_repeats(docs).select(
         F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four strongest components of the distinct ones, each scaled to unit variance."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return whitening.whitened(embeddings).withColumnRenamed("id", "vec_id")
