@@ -10,6 +10,7 @@ import pytest
 import xxhash
 
 from vinrecon.llm import chunk_dedup, simhash, substring_dedup
+from vinrecon.llm.components import connected_components
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -45,20 +46,59 @@ def test_shared_identifiers_are_made_anew(table, texts):
     assert same[0] == same[1]
 
 
-def test_near_groups(table, texts):
-    got = simhash.near_duplicates(table(texts)).collect()
-    prints = [(d, simhash.fingerprint(None if t is None else t.encode(), 3)) for d, t, _ in texts]
+def plain_fingerprint(text: str | None) -> int:
+    """SimHash over three-word shingles, written out bit by bit."""
+    words = WORDS.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    if not words:
+        return 0
+    hashes = [xxhash.xxh64_intdigest(" ".join(words[k:k + 3]).encode(), 42) for k in range(max(1, len(words) - 2))]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+def plain_groups(prints: list[tuple]) -> list:
+    """The smallest id reachable from each (id, fingerprint), by comparing all pairs."""
     group = list(range(len(prints)))
     for a in range(len(prints)):
         for b in range(a):
-            if (prints[a][1] ^ prints[b][1]).bit_count() <= 2:
+            if (prints[a][1] ^ prints[b][1]).bit_count() <= 2 and group[a] != group[b]:
                 old, new = group[a], group[b]
                 group = [new if g == old else g for g in group]
-    least = {g: min((d for (d, _), h in zip(prints, group) if h == g and d is not None), default=None) for g in group}
-    want = [(str(d), f"{p:016x}", str(least[g])) for (d, p), g in zip(prints, group)]
+    least = {g: min((d for (d, _), h in zip(prints, group) if h == g and d is not None), default=None) for g in set(group)}
+    return [least[g] for g in group]
+
+
+@pytest.mark.parametrize("crowded", [simhash.CROWDED, 2])
+def test_near_groups(table, texts, monkeypatch, crowded):
+    """Some ids stand for two texts, and some are beyond 2**62."""
+    monkeypatch.setattr(simhash, "CROWDED", crowded)
+    texts = [*texts, *((2 ** 62 + k, t, "") for k, (_, t, _) in enumerate(texts[:20]))]
+    got = simhash.near_duplicates(table(texts)).collect()
+    prints = [(d, plain_fingerprint(t)) for d, t, _ in texts]
+    want = [(str(d), f"{p:016x}", str(least)) for (d, p), least in zip(prints, plain_groups(prints))]
     assert sorted((str(r.id), r.fingerprint, str(r.component_id)) for r in got) == sorted(want)
 
 
+@pytest.mark.parametrize("crowded", [simhash.CROWDED, 3])
+def test_links_join_what_is_near(spark, monkeypatch, crowded):
+    """Made-up fingerprints: chains and crowds one and two bits apart, among distant ones."""
+    monkeypatch.setattr(simhash, "CROWDED", crowded)
+    draw = random.Random(2)
+    values = {0, (1 << 64) - 1}
+    for _ in range(12):
+        at = draw.getrandbits(64)
+        for _ in range(25):
+            values.add(at)
+            at ^= 1 << draw.randrange(64) | 1 << draw.randrange(64)
+            at = at if draw.random() < 0.8 else draw.getrandbits(64)
+    centre = draw.getrandbits(64)
+    values |= {centre ^ 1 << k for k in range(64)}
+    signed = sorted(v - (1 << 64) if v >> 63 else v for v in values)
+    links = simhash.near_links(spark.createDataFrame([(v,) for v in signed], "fingerprint long"))
+    assert all((r.node % (1 << 64) ^ r.other % (1 << 64)).bit_count() in (1, 2) for r in links.collect())
+    found = {r.node: r.component for r in connected_components(links).collect()}
+    assert [found.get(v, v) for v in signed] == plain_groups([(v, v % (1 << 64)) for v in signed])
+
+
 @pytest.mark.parametrize("window", [5, 35])
 def test_repeated_passages(table, texts, window):
     got = substring_dedup.without_repeats(table(texts), window=window).collect()

@@ -33,7 +33,7 @@ def test_numbers_do_not_depend_on_the_split(spark, tmp_path, split):
     chosen = stored(numbered(docs).where("doc_id % 3 = 0").select("row_id"), "chosen")
     split(MANY_TASKS)
     assert {r.doc_id: r.row_id for r in numbered(docs).collect()} == first
-    assert len(set(first.values())) == 400 and max(first.values()) < 1 << 62
+    assert len(set(first.values())) == 400 and min(first.values()) >= 0
     kept = keep_rows(docs, chosen)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 400, 3))

@@ -64,22 +64,36 @@ def render(role: str, text: str) -> str:
     return plain if _recovered(plain, (role, text)) else f"{start}{escape(text)}{end}"
 
 
-def formatted(conversations: DataFrame) -> DataFrame:
-    """``conv_id, turn, rendered``: each row of ``conv_id, turn, role, text`` as formatted text.
+def loss_span(role: str, rendered: str) -> tuple[int, int]:
+    """Where the text that the model learns to write starts and ends in a turn; (0, 0) if there is none."""
+    if role != "assistant":
+        return 0, 0
+    start, end = MARKS[role]
+    return len(start), len(rendered) - len(end)
+
 
-    A conversation's training text is its rows' ``rendered``, in order of turn.
-    The loss covers the assistant's texts. Null roles and texts count as empty;
-    repeated rows are turns of their own; other columns are ignored.
+def formatted(conversations: DataFrame) -> DataFrame:
+    """Each row of ``conv_id, turn, role, text`` as formatted text with its part of the loss mask.
+
+    Returns ``conv_id, turn, rendered, loss_start, loss_end``. A conversation's
+    training text is its rows' ``rendered``, in order of turn; of each, the
+    characters from ``loss_start`` up to ``loss_end`` are under the loss mask: the
+    assistant's texts without their marks. Null roles and texts count as empty;
+    repeated rows are turns of their own; other columns are ignored; an empty
+    table gives no rows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            turns = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
+            turns = [(role or "", render(role or "", text or "")) for role, text in
+                     zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            spans = [loss_span(*turn) for turn in turns]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array([render(role or "", text or "") for role, text in turns], pa.string())],
-                names=["conv_id", "turn", "rendered"])
+                [*batch.columns[:2], pa.array([rendered for _, rendered in turns], pa.string()),
+                 *(pa.array([span[k] for span in spans], pa.int64()) for k in (0, 1))],
+                names=["conv_id", "turn", "rendered", "loss_start", "loss_end"])
 
     source = conversations.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text")
-    return source.mapInArrow(run, "conv_id long, turn long, rendered string")
+    return source.mapInArrow(run, "conv_id long, turn long, rendered string, loss_start long, loss_end long")
 
 
 class _Digest:
@@ -89,22 +103,22 @@ class _Digest:
         self.turns = self.loss = self.length = 0
         self.all_text, self.loss_text = hashlib.sha256(), hashlib.sha256()
 
-    def add(self, rendered: str) -> None:
+    def add(self, rendered: str, loss_start: int, loss_end: int) -> None:
         self.length += len(rendered)
         for role, text in parse(rendered):
             self.turns += 1
             self.all_text.update(f"{role}\n{text}\n".encode())
-            if role == "assistant":
-                self.loss += len(text)
-                self.loss_text.update(text.encode())
+        learnt = unescape(rendered[loss_start:loss_end])
+        self.loss += len(learnt)
+        self.loss_text.update(learnt.encode())
 
 
 def read_back(rendered: DataFrame) -> DataFrame:
     """Parse formatted conversations and digest what they say, one row per conversation.
 
     Returns ``conv_id, n_turns, turns_sha256`` (role and text of each turn, a line
-    end after both), ``loss_chars, loss_sha256`` (texts under the loss mask, nothing
-    between) and ``formatted_chars``. Turns are read in order, one at a time, so
+    end after both), ``loss_chars, loss_sha256`` (what the loss mask cuts out,
+    unescaped, nothing between) and ``formatted_chars``. Turns are read in order, one at a time, so
     a conversation of any length needs the memory of one turn. Equal turn
     numbers are ordered by their text.
     """
@@ -116,12 +130,12 @@ def read_back(rendered: DataFrame) -> DataFrame:
                     digest.loss_text.hexdigest(), digest.length)
 
         for batch in batches:
-            for conv_id, text in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
+            for conv_id, _, *turn in zip(*[c.to_pylist() for c in batch.columns]):
                 if digest is None or conv_id != current:
                     if digest is not None:
                         done.append(finished())
                     current, digest = conv_id, _Digest()
-                digest.add(text)
+                digest.add(*turn)
             yield _rows(done)
             done = []
         if digest is not None:

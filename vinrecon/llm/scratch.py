@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vinrecon.plans.storage import new_run_folder
 
-#: Bits of a row number for the place in the file; 22 more for the file keep it below 2**62.
+#: Bits of a row number for the place in the file; the other 24 are for the file.
 ROW_BITS = 40
 
 

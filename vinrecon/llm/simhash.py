@@ -4,8 +4,8 @@ A fingerprint's 32 segments of 2 bits are mapped to their bit counts. One
 differing bit changes one count by one, so the Manhattan distance of two count
 vectors never exceeds the number of differing bits. Two vectors within distance
 2 share a grid point within distance 1 of both: joining each vector's own point
-and its direct neighbours drops every fingerprint that has no near one. The
-links themselves come from the one-bit changes of the fingerprints left.
+and its direct neighbours finds every pair that can be near, and the differing
+bits of the fingerprints themselves decide.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinrecon.llm.components import connected_components
@@ -24,8 +24,8 @@ from vinrecon.llm.scratch import sliced, stored
 HASH_SEED = 42
 SEGMENTS = 32
 HASHES_AT_ONCE = 1 << 16
-#: Node numbers from here on stand for documents without an id.
-NO_ID = 1 << 62
+#: Fingerprints at a grid point that are compared pair by pair.
+CROWDED = 50
 
 
 def fingerprint(text: bytes | None, shingle_words: int) -> int:
@@ -91,24 +91,30 @@ def _one_bit_apart(value: F.Column) -> F.Column:
 
 
 def near_links(prints: DataFrame) -> DataFrame:
-    """Links ``node, other`` that join all ``prints`` (``fingerprint, node``,
-    fingerprints distinct) within two differing bits into components.
-
-    Fingerprints that share no grid point with another are dropped first. Two
-    of the rest differ in at most two bits exactly when some value is within
-    one bit of both, so every such value links all fingerprints around it to
-    the least of them: right links only, and no more than members. The rows are
-    spread first, as each grows into many from a small table.
+    """Links ``node, other`` between distinct fingerprints (column ``fingerprint``) with at most two differing bits.
+
+    Pairs that share a grid point are verified by their differing bits. A
+    crowded point is dealt out further, by the values one bit from its
+    members: those around one value are within two bits of each other, so a
+    link from each to the least of them joins them all. So there are never more
+    than ``CROWDED`` links to a fingerprint and point, and no group is lost.
+    The rows are spread first, as each grows into many from a small table.
     """
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    at_point = Window.partitionBy("point")
-    close = (prints.repartition(tasks).select("fingerprint", "node", F.explode(_grid_points(_bit_counts(F.col("fingerprint")))).alias("point"))
-             .withColumn("there", F.count("*").over(at_point)).where("there > 1")
-             .groupBy("node").agg(F.min("fingerprint").alias("fingerprint")))
-    around = Window.partitionBy("middle")
-    return (close.select("node", F.explode(_one_bit_apart(F.col("fingerprint"))).alias("middle"))
-            .withColumn("other", F.min("node").over(around)).where("node <> other")
-            .select("node", "other").distinct())
+    points = (prints.repartition(tasks)
+              .select("fingerprint", F.explode(_grid_points(_bit_counts(F.col("fingerprint")))).alias("point")))
+    shared = points.groupBy("point").agg(F.count("*").alias("there")).where("there > 1")
+    members = stored(points.join(shared, "point"), "grid")
+
+    few = members.where(F.col("there") <= CROWDED)
+    pairs = (few.select("point", F.col("fingerprint").alias("node"))
+             .join(few.select("point", F.col("fingerprint").alias("other")), "point").where("node > other")
+             .where(F.bit_count(F.col("node").bitwiseXOR(F.col("other"))) <= 2).select("node", "other"))
+
+    crowd = members.where(F.col("there") > CROWDED).select("fingerprint").distinct()
+    around = crowd.select(F.col("fingerprint").alias("node"), F.explode(_one_bit_apart(F.col("fingerprint"))).alias("middle"))
+    least = around.groupBy("middle").agg(F.min("node").alias("other"))
+    return pairs.unionByName(around.join(least, "middle").where("node > other").select("node", "other")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -118,17 +124,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Returns one row per input row: ``id`` (long), ``fingerprint`` (16 hex
     digits) and ``component_id``, the smallest id reachable over such links,
     the document's own included. Null texts count as empty; all texts without
-    words share fingerprint 0 and one group. Rows with a null id take part and
-    get their group's smallest id, or null if it has none. Repeated rows give
-    repeated results. Ids must be below 2**62. Other columns are ignored.
+    words share fingerprint 0 and one group. An id on several texts belongs to
+    the group of each. Rows with a null id take part and get their group's
+    smallest id, or null if it has none. Repeated rows give repeated results.
+    Other columns are ignored; an empty table gives no rows.
     """
     prints = stored(fingerprints(docs, id_column, text_column, shingle_words), "fingerprints")
-    nameless = F.col("fingerprint").bitwiseAND(F.lit(NO_ID - 1)).bitwiseOR(F.lit(NO_ID))
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("least"))
-                      .select("fingerprint", F.coalesce("least", nameless).alias("node")), "fingerprints")
-    components = connected_components(near_links(distinct))
-    groups = (distinct.join(components, "node", "left")
-              .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("least")), "fingerprints")
+    components = connected_components(near_links(distinct)).withColumnRenamed("node", "fingerprint")
+    grouped = distinct.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    least = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
+    groups = grouped.join(least, "component").select("fingerprint", "component_id")
     return (prints.join(groups, "fingerprint")
-            .select("id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-                    F.when(F.col("component_id") < NO_ID, F.col("component_id")).alias("component_id")))
+            .select("id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))

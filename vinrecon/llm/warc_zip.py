@@ -1,7 +1,7 @@
 """Read web archives that are packaged in ZIP files, and package pages that way.
 
-A package holds WARC members and their indexes, both stored uncompressed (each
-WARC record is a gzip member of its own). So a record is a byte range of the
+A package holds WARC members and their indexes, both stored uncompressed (in a
+``.warc.gz`` each record is a gzip member of its own). So a record is a byte range of the
 package: the reader parses the ZIP directory, follows the index and reads just
 those ranges. Nothing is extracted, and one large package is read by many tasks.
 """
@@ -31,7 +31,7 @@ RANGE_BYTES = 4 << 20
 MOST_TASKS = 100_000
 #: A package is closed when it exceeds this.
 PACKAGE_BYTES = 1 << 30
-GZIP = 16 + zlib.MAX_WBITS
+GZIP, GZIP_MARK = 16 + zlib.MAX_WBITS, b"\x1f\x8b"
 STORED, UNKNOWN_16, UNKNOWN_32 = 0, 0xFFFF, 0xFFFFFFFF
 RECORD_SCHEMA = ("archive string, offset long, record_id string, record_type string, target_uri string, "
                  "refers_to string, payload_digest string, payload_bytes long, payload binary")
@@ -95,11 +95,15 @@ def members(read_at: ReadAt, size: int) -> list[Member]:
 
 
 def record_ranges(read_at: ReadAt, size: int) -> Iterator[tuple[int, int]]:
-    """(offset, length) of runs of records; a WARC member without an index is one run."""
-    stored = {m.name: m for m in members(read_at, size) if m.method == STORED}
-    for name, warc in stored.items():
+    """(offset, length) of runs of records; a WARC member without a stored index is one run."""
+    found = members(read_at, size)
+    stored = {m.name: m for m in found if m.method == STORED}
+    for warc in found:
+        name = warc.name
         if not name.endswith((".warc.gz", ".warc")):
             continue
+        if name not in stored:
+            raise ValueError(f"{name} is compressed by the package, so its records have no byte ranges")
         index = stored.get(name.replace("archive/", "indexes/").split(".warc")[0] + ".cdx")
         start, data = 0, warc.data_offset(read_at)
         for line in read_at(index.data_offset(read_at), index.size).splitlines() if index else []:
@@ -127,11 +131,41 @@ def _unzipped(read_at: ReadAt, start: int, length: int) -> Iterator[tuple[int, b
         yield offset, b"".join(content)
 
 
+def _plain(read_at: ReadAt, start: int, length: int) -> Iterator[tuple[int, bytes]]:
+    """(offset, content) of each uncompressed record in a range, told apart by their stated lengths."""
+    at, end, data, used = start, start + length, b"", 0
+
+    def have(size: int) -> bool:
+        """Make the next ``size`` bytes available, if the range has as many."""
+        nonlocal data, used
+        if len(data) - used < size:
+            known = at + len(data) - used
+            data = data[used:] + read_at(known, min(max(RANGE_BYTES, at + size - known), end - known))
+            used = 0
+        return len(data) - used >= size
+
+    while at < end:
+        while (stop := data.find(b"\r\n\r\n", used)) < 0:
+            if not have(len(data) - used + 1):
+                raise ValueError("a record ends too early")
+        size = stop + 4 - used
+        size += int(_fields(data[used:stop])["content-length"])
+        if not have(size):
+            raise ValueError("a record ends too early")
+        yield at, data[used:used + size]
+        used, at = used + size + 4, at + size + 4
+
+
+def _fields(head: bytes) -> dict[str, str]:
+    """Header fields of a WARC record by their lower-cased names."""
+    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+    return {name.lower(): value for name, value in fields.items()}
+
+
 def parse_record(content: bytes) -> tuple[dict[str, str], bytes]:
     """Lower-cased header fields of a WARC record, and its payload without the HTTP header."""
     head, _, block = content.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    fields = {name.lower(): value for name, value in fields.items()}
+    fields = _fields(head)
     block = block[:int(fields["content-length"])]
     return fields, block.partition(b"\r\n\r\n")[2] if "http" in fields.get("content-type", "") else block
 
@@ -154,7 +188,8 @@ def records(archives: DataFrame) -> DataFrame:
     payload_digest, payload_bytes, payload``. Digest and length of a response
     are those of the payload read; a revisit has no payload and states those of
     the page it repeats. Missing fields are null. Packages without records
-    give no rows; a damaged one stops the run.
+    give no rows; a damaged one stops the run, and so does one that compresses
+    its WARC members as a whole.
     """
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -169,7 +204,8 @@ def records(archives: DataFrame) -> DataFrame:
             for archive, start, length in zip(*(c.to_pylist() for c in batch.columns)):
                 read_at, _ = _opened(archive)
                 rows = []
-                for offset, content in _unzipped(read_at, start, length):
+                split = _unzipped if read_at(start, 2) == GZIP_MARK else _plain
+                for offset, content in split(read_at, start, length):
                     fields, payload = parse_record(content)
                     kind = fields.get("warc-type")
                     stated = (fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
