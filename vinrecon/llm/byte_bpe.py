@@ -23,7 +23,8 @@ from vinrecon.llm.scratch import sliced
 #: How a text is split before encoding; white space means the Unicode property.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-REMEMBERED = 500_000
+#: Pieces remembered by a worker, and the most characters of one that is.
+REMEMBERED, REMEMBERED_CHARS = 500_000, 100
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -146,7 +147,8 @@ class _Pieces(dict):
 
     def __missing__(self, piece: str) -> bytes:
         ids = b"".join([rank.to_bytes(4, "little") for rank in self.encoder.encode(piece.encode())])
-        self[piece] = ids
+        if len(piece) <= REMEMBERED_CHARS:
+            self[piece] = ids
         return ids
 
 

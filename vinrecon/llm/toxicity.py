@@ -8,8 +8,8 @@ the kernel is an inner product over letter sequences, the trained machine folds
 into one table of weights per sequence, and scoring a word needs no landmark.
 
 Labels belong to documents while an insult is a word or two, so training looks
-for the guilty word: each toxic document stands for its most suspicious word
-(first by how much oftener toxic documents hold it, later by the machine's own
+for the guilty words: each toxic document stands for its most suspicious ones
+(first by how much oftener toxic documents hold them, later by the machine's own
 judgement), each clean one for all of its words.
 """
 
@@ -31,13 +31,17 @@ from vinrecon.llm.scratch import sliced
 
 #: Letters of a compared sequence, letters it may span, and the price of each letter spanned.
 ORDER, SPAN, DECAY = 4, 7, 0.7
-#: Codes 1 to 31 stand for letters; 0 is the gap between words.
-LETTERS = 32
+#: Codes of a letter: 0 is the gap between words, 1 to 26 are a to z, 27 to 34 other letters, 35 a word's edge.
+LETTERS = 36
+EDGE = "\1"
 #: Words longer than this are learned and judged in overlapping parts.
 WORD_PART = 32
 LANDMARKS = 400
+#: Harmless words that the machine learns from, at most: half at random, then the hardest of all.
 CLEAN_WORDS = 20_000
 ROUNDS = 4
+#: Words nearly as suspicious as a toxic document's worst one are guilty, too.
+GUILTY_SHARE = 0.5
 CACHED_WORDS = 300_000
 #: Words whose places are worked on at once, so that training needs little memory.
 PLACED_TOGETHER = 1000
@@ -61,12 +65,12 @@ def words_of(text: str | None) -> set[str]:
 
 
 def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Letter codes of all words in one row with gaps between, and each word's start."""
+    """Letter codes of all words in one row, edges included, with gaps between, and each word's start."""
     gap = "\0" * SPAN
-    row = np.frombuffer((gap.join(words) + gap).encode("utf-32-le"), np.uint32)
-    codes = np.where(row == 0, 0, np.where((row >= 97) & (row <= 122), row - 96, 27 + row % 5))
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    return codes.astype(np.int64), np.concatenate(([0], np.cumsum(lengths + SPAN)[:-1]))
+    row = np.frombuffer((EDGE + f"{EDGE}{gap}{EDGE}".join(words) + EDGE + gap).encode("utf-32-le"), np.uint32).astype(np.int64)
+    codes = np.select([row == 0, row == ord(EDGE), (row >= 97) & (row <= 122)], [0, LETTERS - 1, row - 96], 27 + row % 8)
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    return codes, np.concatenate(([0], np.cumsum(lengths + SPAN)[:-1]))
 
 
 def _sequences(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
@@ -201,7 +205,10 @@ def train(documents: list[tuple[set[str], int]], seed: int = 0) -> ToxicityModel
     negatives = [harmless[k] for k in rng.permutation(len(harmless))[:CLEAN_WORDS // 2]]
     weights = np.zeros(0)
     for _ in range(ROUNDS):
-        guilty = Counter(max(sorted(words), key=suspicion.__getitem__) for words in toxic)
+        guilty = Counter()
+        for words in toxic:
+            worst = max(map(suspicion.__getitem__, words))
+            guilty.update(w for w in words if suspicion[w] >= worst * GUILTY_SHARE or suspicion[w] == worst)
         guilty = {w: n for w, n in guilty.items() if in_toxic[w] > 1} or guilty
         positives = sorted(guilty)
         some = [list(rng.permutation(np.array(x))[:LANDMARKS // 2]) for x in (positives, negatives)]
@@ -211,8 +218,8 @@ def train(documents: list[tuple[set[str], int]], seed: int = 0) -> ToxicityModel
         to_space = vectors[:, strong] / np.sqrt(values[strong])
         words = positives + negatives
         signs = np.where(np.arange(len(words)) < len(positives), 1.0, -1.0)
-        costs = np.array([float(guilty[w]) for w in positives] + [1.0] * len(negatives))
-        costs[signs > 0] *= len(negatives) / costs[signs > 0].sum() / 4
+        costs = np.array([guilty[w] for w in positives] + [in_clean[w] for w in negatives], float)
+        costs[signs > 0] *= costs[signs < 0].sum() / costs[signs > 0].sum() / 4
         plane = _machine(_points(words, landmarks, to_space), signs, costs)
         row, number, value = _features(landmarks)
         weights = np.zeros(LETTERS ** ORDER)
@@ -222,7 +229,7 @@ def train(documents: list[tuple[set[str], int]], seed: int = 0) -> ToxicityModel
         hardest = np.argsort(-_judged(harmless, weights))[:CLEAN_WORDS // 8]
         negatives = sorted({*negatives, *(harmless[k] for k in hardest)})
     model = ToxicityModel(weights.astype(np.float32), 0.0, 1.0)
-    held = mixed[::3] + learn
+    held = mixed[::3]
     worst = np.array([model.word_scores(sorted(w)).max() if w else 0.0 for w, _ in held])
     labels = np.array([t for _, t in held])
     middle = _boundary(worst, labels)
