@@ -88,6 +88,9 @@ CASES = {
     "floorplan_interest_monthly": (jobs.floorplan_interest_monthly, sql.FLOORPLAN_INTEREST_MONTHLY_SQL),
     "units_far_from_store": (jobs.units_far_from_store, sql.UNITS_FAR_FROM_STORE_SQL),
     "report_changes": (jobs.report_changes, sql.REPORT_CHANGES_SQL),
+    "incremental_refresh": (jobs.incremental_refresh, sql.EXCEPTION_REPORT_5_SQL),
+    "coverage_cube": (jobs.coverage_cube, sql.COVERAGE_CUBE_SQL),
+    "stock_level_daily": (jobs.stock_level_daily, sql.STOCK_LEVEL_DAILY_SQL),
     "late_payoffs_stream": (payoffs.late_payoffs_stream, sql.LATE_PAYOFFS_STREAM_SQL),
     "listing_latest_stream": (stream_jobs.listing_latest_stream, sql.LISTING_LATEST_STATE_SQL),
     "exception_report_stream": (stream_jobs.exception_report_stream, sql.EXCEPTION_REPORT_5_SQL),

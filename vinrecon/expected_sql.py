@@ -729,3 +729,33 @@ REPORT_CHANGES_SQL = f"""WITH old AS ({_earlier(EXCEPTION_REPORT_5_SQL, '2026-06
     FROM old o FULL JOIN new n ON n.vin = o.vin
 )
 SELECT * FROM both_reports WHERE change <> 'changed' OR len(changed_columns) > 0"""
+
+
+COVERAGE_CUBE_SQL = _REPORT_5 + """, placed AS (
+    SELECT k.state, k.franchise, d.dealer_id, r.status, r.priority
+    FROM report r LEFT JOIN dms_latest d ON d.vin = r.vin LEFT JOIN dealers k ON k.dealer_id = d.dealer_id
+), levels AS (
+    SELECT 'store' AS level, * FROM placed
+    UNION ALL SELECT 'state', state, NULL, NULL, status, priority FROM placed
+    UNION ALL SELECT 'franchise', NULL, franchise, NULL, status, priority FROM placed
+    UNION ALL SELECT 'group', NULL, NULL, NULL, status, priority FROM placed
+), counts AS (
+    SELECT level, state, franchise, dealer_id, status, priority, count(*) AS vehicle_count FROM levels GROUP BY ALL
+)
+SELECT *, vehicle_count / sum(vehicle_count) OVER (PARTITION BY level, state, franchise, dealer_id) AS share FROM counts"""
+
+# Counts the vehicles anew for every store and day.
+STOCK_LEVEL_DAILY_SQL = f"""WITH {_DMS_LATEST}, advert AS (
+    SELECT {_clean('vin')} AS vin, min(updated_at)::DATE AS day FROM web_listings GROUP BY 1
+), sale AS (
+    SELECT {_clean('vin')} AS vin, max(sold_at)::DATE AS day FROM vehicle_sales WHERE unwound_at IS NULL GROUP BY 1
+), stays AS (
+    SELECT d.dealer_id, d.received_on AS came, a.day AS advert, CASE WHEN s.day >= d.received_on THEN s.day END AS gone
+    FROM dms_latest d LEFT JOIN advert a ON a.vin = d.vin LEFT JOIN sale s ON s.vin = d.vin
+), days AS (
+    SELECT dealer_id, unnest(generate_series(min(came), (SELECT max(exported_at)::DATE FROM dms_stock), INTERVAL 1 DAY))::DATE AS day
+    FROM stays GROUP BY dealer_id
+)
+SELECT y.dealer_id, y.day, count(s.came) AS stock_count, count(s.came) FILTER (WHERE s.advert IS NULL OR s.advert > y.day) AS unlisted_count
+FROM days y LEFT JOIN stays s ON s.dealer_id = y.dealer_id AND s.came <= y.day AND (s.gone IS NULL OR s.gone > y.day)
+GROUP BY y.dealer_id, y.day"""

@@ -17,8 +17,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vinrecon.operators import audit, financing, followup, gaps, history, latest, metrics, positions, pricing, stores
+from vinrecon.operators import audit, financing, followup, gaps, history, latest, levels, metrics, positions, pricing, stores
 from vinrecon.operators import reconcile as rec
+from vinrecon.plans import incremental
 from vinrecon.plans import refresh as refresh_plan
 from vinrecon.plans import snapshot, storage
 from vinrecon.plans.report_store import read_report, report_changes as compare_reports, write_report
@@ -281,6 +282,16 @@ def status_by_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.status_by_dealer(rec.exception_report(sources, FIVE_SOURCE, keep_records=True), sources)
 
 
+def coverage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-system statuses by store, state, franchise and for the group, subtotals included."""
+    return levels.coverage_cube(_report(spark, data_dir, FIVE_SOURCE, keep_records=True), _sources(spark, data_dir))
+
+
+def stock_level_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock and unlisted stock of every store on every day."""
+    return levels.stock_level_daily(_sources(spark, data_dir))
+
+
 def exposure_by_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = _sources(spark, data_dir)
     return stores.exposure_by_dealer(rec.exception_report(sources, FOUR_SOURCE, keep_records=True), sources)
@@ -433,6 +444,20 @@ def report_changes(spark: SparkSession, data_dir: str, since: dt.date = dt.date(
     return compare_reports(read_report(spark, f"{location}/{before}", feeds), read_report(spark, f"{location}/{after}", feeds))
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str, since: dt.date = dt.date(2026, 6, 1),
+                        location: str | None = None) -> DataFrame:
+    """The five-system report, kept current by merging in the rows from the day ``since`` on.
+
+    A table of vehicles is started from the earlier rows at ``location``, by
+    default a new folder; the later ones then reach it as one delivery.
+    """
+    location = location or storage.new_run_folder(spark, "vehicle-states")
+    earlier, later = history.split_at(_sources(spark, data_dir), FIVE_SOURCE, since)
+    incremental.start(earlier, FIVE_SOURCE, location)
+    incremental.refresh(later, FIVE_SOURCE, location)
+    return incremental.current_report(spark, FIVE_SOURCE, location)
+
+
 # Audits -----------------------------------------------------------------------
 
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:

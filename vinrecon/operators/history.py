@@ -101,11 +101,17 @@ def exception_history(sources: Sources, profile: Profile = FIVE_SOURCE) -> DataF
     return begun.select("vin", "status", "priority", "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"))
 
 
+def split_at(sources: Sources, profile: Profile, day: dt.date) -> tuple[Sources, Sources]:
+    """The rows that count from a day before ``day`` on, and all others, undated ones included."""
+    names = [*profile.feeds, *([UNIVERSE.name] if profile.use_universe else [])]
+    early = {n: F.coalesce(F.to_date(SINCE[n]) < F.lit(day), F.lit(False)) for n in names}
+    return tuple(Sources(sources.spark, frames={
+        ALL_SOURCES[n].table: sources.feed(n).where(early[n] == side) for n in names}) for side in (True, False))
+
+
 def report_before(sources: Sources, profile: Profile, since: dt.date) -> DataFrame:
     """The report of ``profile`` over only those rows that count from a day before ``since`` on."""
-    tables = {n: sources.feed(n) for n in [*profile.feeds, *([UNIVERSE.name] if profile.use_universe else [])]}
-    earlier = {ALL_SOURCES[n].table: rows.where(F.to_date(SINCE[n]) < F.lit(since)) for n, rows in tables.items()}
-    return exception_report(Sources(sources.spark, frames=earlier), profile)
+    return exception_report(split_at(sources, profile, since)[0], profile)
 
 
 def vin_typo_candidates(sources: Sources) -> DataFrame:

@@ -119,10 +119,20 @@ def attribute_enrichment(sources: Sources, profile: Profile | None = None,
     are kept as ``dms_rec`` and ``lst_rec`` for callers that need more fields;
     callers that need less name their ``attributes``, and only those are read.
     """
-    names = _feed_names(profile, feeds, universe)
     unread = set(ATTRIBUTES) - set(attributes) - {"list_price", "age_days"}  # those two order the listings
     fields = ALL_FIELDS if keep_records else {
         record: tuple(f for f in own if f not in unread) for record, own in REPORT_FIELDS.items()}
+    names = _feed_names(profile, feeds, universe)
+    return enriched(vehicle_states(sources, names, fields), names, attributes, keep_records)
+
+
+def vehicle_states(sources: Sources, names: list[str],
+                   fields: dict[str, tuple[str, ...]] = REPORT_FIELDS) -> DataFrame:
+    """``vin, mask, dms_rec, lst_rec``: all that the report needs of each key known to the feeds ``names``.
+
+    The states of one key over different rows merge into its state over all of
+    them: the masks by ``bit_or``, the records by ``max``.
+    """
     aggs = [F.bit_or("bit").cast("int").alias("mask")]
     if DMS.name in names:
         aggs.append(F.max("dms_rec").alias("dms_rec"))
@@ -135,10 +145,16 @@ def attribute_enrichment(sources: Sources, profile: Profile | None = None,
     if LISTING.name not in names:
         grouped = grouped.withColumn(
             "lst_rec", F.lit(None).cast(_struct_type(fields["lst_rec"], LISTING.table)))
+    return grouped
+
+
+def enriched(states: DataFrame, names: list[str], attributes: Iterable[str] = tuple(ATTRIBUTES),
+             keep_records: bool = False) -> DataFrame:
+    """Flags per feed and attributes from the ``states`` of :func:`vehicle_states`."""
     cols = ["vin", *_flag_columns(names), *[F.col(f"{ATTRIBUTES[a]}.{a}").alias(a) for a in attributes]]
     if keep_records:
         cols += ["dms_rec", "lst_rec"]
-    return grouped.select(*cols)
+    return states.select(*cols)
 
 
 def status_columns(rules: Iterable[Rule]) -> tuple[Column, Column]:
@@ -163,11 +179,22 @@ def exception_report(sources: Sources, profile: Profile, keep_records: bool = Fa
                      attributes: Iterable[str] = tuple(ATTRIBUTES)) -> DataFrame:
     """The reconciled report of ``profile``: one row per key with flags,
     attributes, and the first matching status rule with its priority."""
-    enriched = attribute_enrichment(sources, profile, keep_records=keep_records, attributes=attributes)
+    vehicles = attribute_enrichment(sources, profile, keep_records=keep_records, attributes=attributes)
+    return with_status(vehicles, profile, attributes, keep_records)
+
+
+def with_status(vehicles: DataFrame, profile: Profile, attributes: Iterable[str] = tuple(ATTRIBUTES),
+                keep_records: bool = False) -> DataFrame:
+    """The report's columns: flags and attributes of ``vehicles``, then the first matching rule's status and priority."""
     status, priority = status_columns(profile.rules)
     report_cols = ["vin", *profile.flag_columns, *attributes]
     extra = ["dms_rec", "lst_rec"] if keep_records else []
-    return enriched.select(*report_cols, status.alias("status"), priority.alias("priority"), *extra)
+    return vehicles.select(*report_cols, status.alias("status"), priority.alias("priority"), *extra)
+
+
+def feed_names(profile: Profile) -> list[str]:
+    """The sources that ``profile`` reads, the VIN master last."""
+    return _feed_names(profile, None, profile.use_universe)
 
 
 def apply_rules(flags: DataFrame, rules: Iterable[Rule]) -> DataFrame:
