@@ -99,6 +99,15 @@ def test_links_join_what_is_near(spark, monkeypatch, crowded):
     assert [found.get(v, v) for v in signed] == plain_groups([(v, v % (1 << 64)) for v in signed])
 
 
+def test_near_groups_without_broadcasts(spark, table, texts):
+    """Tables that grow with the documents never pass through the driver."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        assert simhash.near_duplicates(table(texts)).count() == len(texts)
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 @pytest.mark.parametrize("window", [5, 35])
 def test_repeated_passages(table, texts, window):
     got = substring_dedup.without_repeats(table(texts), window=window).collect()

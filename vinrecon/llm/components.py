@@ -13,10 +13,11 @@ def _with_least_neighbour(pairs: DataFrame) -> DataFrame:
 
     The minimum is aggregated on the map side before it meets the pairs again,
     and is stored, so a node with very many neighbours is an ordinary skewed
-    join of two tables, which adaptive execution splits.
+    join of two tables, which adaptive execution splits. It is merged, not
+    broadcast: several rounds' tables would add up in the driver's memory.
     """
     least = stored(pairs.groupBy("node").agg(F.min("other").alias("least")), "components")
-    joined = pairs.join(least, "node")
+    joined = pairs.join(least.hint("merge"), "node")
     return joined.withColumn("least", F.least("node", "least"))
 
 

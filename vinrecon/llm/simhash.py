@@ -99,22 +99,24 @@ def near_links(prints: DataFrame) -> DataFrame:
     link from each to the least of them joins them all. So there are never more
     than ``CROWDED`` links to a fingerprint and point, and no group is lost.
     The rows are spread first, as each grows into many from a small table.
+    Joins are merged, as their tables grow with the documents and a broadcast
+    would hold them in the driver's memory.
     """
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    points = (prints.repartition(tasks)
-              .select("fingerprint", F.explode(_grid_points(_bit_counts(F.col("fingerprint")))).alias("point")))
+    points = (prints.repartition(tasks).select("fingerprint", _bit_counts(F.col("fingerprint")).alias("counts"))
+              .select("fingerprint", F.explode(_grid_points(F.col("counts"))).alias("point")))
     shared = points.groupBy("point").agg(F.count("*").alias("there")).where("there > 1")
-    members = stored(points.join(shared, "point"), "grid")
+    members = stored(points.join(shared.hint("merge"), "point"), "grid")
 
     few = members.where(F.col("there") <= CROWDED)
     pairs = (few.select("point", F.col("fingerprint").alias("node"))
-             .join(few.select("point", F.col("fingerprint").alias("other")), "point").where("node > other")
+             .join(few.select("point", F.col("fingerprint").alias("other")).hint("merge"), "point").where("node > other")
              .where(F.bit_count(F.col("node").bitwiseXOR(F.col("other"))) <= 2).select("node", "other"))
 
     crowd = members.where(F.col("there") > CROWDED).select("fingerprint").distinct()
     around = crowd.select(F.col("fingerprint").alias("node"), F.explode(_one_bit_apart(F.col("fingerprint"))).alias("middle"))
     least = around.groupBy("middle").agg(F.min("node").alias("other"))
-    return pairs.unionByName(around.join(least, "middle").where("node > other").select("node", "other")).distinct()
+    return pairs.unionByName(around.join(least.hint("merge"), "middle").where("node > other").select("node", "other")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -132,8 +134,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     prints = stored(fingerprints(docs, id_column, text_column, shingle_words), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("least")), "fingerprints")
     components = connected_components(near_links(distinct)).withColumnRenamed("node", "fingerprint")
-    grouped = distinct.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    grouped = distinct.join(components.hint("merge"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     least = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    groups = grouped.join(least, "component").select("fingerprint", "component_id")
-    return (prints.join(groups, "fingerprint")
+    groups = grouped.join(least.hint("merge"), "component").select("fingerprint", "component_id")
+    return (prints.join(groups.hint("merge"), "fingerprint")
             .select("id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
