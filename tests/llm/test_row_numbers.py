@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,3 +39,11 @@ def test_numbers_do_not_depend_on_the_split(spark, tmp_path, split):
     kept = keep_rows(docs, chosen)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 400, 3))
+
+
+def test_kept_numbers_are_not_broadcast(table):
+    docs = table([(k, f"text {k}", "x") for k in range(20)])
+    kept = keep_rows(docs, numbered(docs.select("doc_id")).where("doc_id < 5").select("row_id"))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert re.search("SortMergeJoin .*LeftSemi", plan) and not re.search("BroadcastHashJoin .*LeftSemi", plan)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 4]

@@ -49,9 +49,13 @@ def numbered(df: DataFrame, name: str = "row_id") -> DataFrame:
 
 
 def keep_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose number is in ``rows`` (column ``row_id``), unchanged."""
+    """The rows of ``docs`` whose number is in ``rows`` (column ``row_id``), unchanged.
+
+    The numbers are merged with the rows, as a broadcast of them would grow
+    with the documents in the driver's memory.
+    """
     name = "row_id"
     while name.lower() in {c.lower() for c in docs.columns}:
         name = f"_{name}"
     kept = rows.select(F.col("row_id").alias(name))
-    return numbered(docs, name).join(kept, name, "left_semi").select(*[f"`{c}`" for c in docs.columns])
+    return numbered(docs, name).join(kept.hint("merge"), name, "left_semi").select(*[f"`{c}`" for c in docs.columns])
