@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from vinrecon.llm.sentence_pieces import decoded, encoded
+from vinrecon.llm.sentence_pieces import AgendaEncoder, decoded, encoded
 
 
 @pytest.fixture(scope="module")
@@ -34,5 +34,13 @@ def test_ids_and_texts_equal_the_library(spark, table, model_path):
         assert found[k].decoded == model.decode(want)
 
 
+def test_both_agendas_merge_alike(model_path):
+    encoder, draw = AgendaEncoder(SentencePieceProcessor(model_file=model_path)), random.Random(2)
+    for size in [*range(12), 40, 41, 200]:
+        for letters in ("ab", "▁aehinstre", "▁éè日 o\nu"):
+            text = "".join(draw.choices(letters, k=size))
+            assert encoder._merged_by_list(text) == encoder._merged_by_heap(text), text
+
+
 def test_empty_table(spark, table, model_path):
     assert decoded(encoded(table([]), model_path), model_path).collect() == []

@@ -3,7 +3,9 @@
 The symbols of a text start as its characters. An agenda holds every pair of
 neighbours whose concatenation is in the vocabulary, best score first and the
 leftmost of equals; the best pair is merged, which makes up to two new pairs,
-until none is left. Characters outside the vocabulary become their bytes.
+until none is left. The agenda is a heap for long parts and a plain list, in
+the order of the text, for short ones. Characters outside the vocabulary become
+their bytes.
 
 No merge can cross a place that no vocabulary piece spans, so texts are cut
 where white space begins, and each different part of an Arrow batch is encoded
@@ -16,6 +18,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
+from math import inf
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,8 @@ from vinrecon.llm.scratch import sliced
 SPACE = "▁"
 #: Parts remembered by a worker, and the most characters of one that is.
 REMEMBERED, REMEMBERED_CHARS = 500_000, 40
+#: The most characters of a part whose agenda is a list, which is faster up to there.
+LISTED_CHARS = 40
 
 
 class AgendaEncoder:
@@ -47,6 +53,22 @@ class AgendaEncoder:
 
     def merged(self, text: str) -> list[str]:
         """The symbols left when no two neighbours can be merged."""
+        return self._merged_by_list(text) if len(text) <= LISTED_CHARS else self._merged_by_heap(text)
+
+    def _merged_by_list(self, text: str) -> list[str]:
+        symbols, place = list(text), self.order.get
+        agenda = [place(pair, inf) for pair in map(add, text, text[1:])]
+        while agenda and (best := min(agenda)) < inf:
+            k = agenda.index(best)
+            del agenda[k]
+            symbols[k] = pair = symbols[k] + symbols.pop(k + 1)
+            if k < len(agenda):
+                agenda[k] = place(pair + symbols[k + 1], inf)
+            if k:
+                agenda[k - 1] = place(symbols[k - 1] + pair, inf)
+        return symbols
+
+    def _merged_by_heap(self, text: str) -> list[str]:
         symbols, order, size = list(text), self.order, len(text)
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
         agenda = [(order[pair], k, k + 1, pair) for k in range(size - 1) if (pair := text[k:k + 2]) in order]
@@ -83,7 +105,7 @@ class _Parts(dict):
     def __init__(self, model: SentencePieceProcessor):
         super().__init__()
         self.model, self.encoder, self.unchecked = model, AgendaEncoder(model), []
-        self.word = model.encode("a")
+        self.word = np.array(model.encode("a"), "<u4").tobytes()
 
     def __missing__(self, part: str) -> bytes:
         ids = self.encoder.encode(part)
@@ -94,10 +116,12 @@ class _Parts(dict):
 
     def check(self) -> None:
         """Raise if the library encodes any new part otherwise, behind a word where it begins with white space."""
-        follows = [part.startswith(SPACE) for part, _ in self.unchecked]
-        texts = ["a" * after + part.replace(SPACE, " ") for after, (part, _) in zip(follows, self.unchecked)]
-        want = [ids[after * len(self.word):] for after, ids in zip(follows, self.model.encode(texts, num_threads=1))]
-        if b"".join([ids for _, ids in self.unchecked]) != np.fromiter(chain.from_iterable(want), "<u4").tobytes():
+        behind = [(part, ids) for part, ids in self.unchecked if part[:1] == SPACE]
+        first = [(part, ids) for part, ids in self.unchecked if part[:1] != SPACE]
+        texts = ["a" + part.replace(SPACE, " ") for part, _ in behind] + [part.replace(SPACE, " ") for part, _ in first]
+        word = self.word
+        have = b"".join([word + ids for _, ids in behind] + [ids for _, ids in first])
+        if have != np.fromiter(chain.from_iterable(self.model.encode(texts, num_threads=1)), "<u4").tobytes():
             raise ValueError("the library encodes these texts otherwise: is the vocabulary one learned by merging?")
         self.unchecked.clear()
         if len(self) > REMEMBERED:
