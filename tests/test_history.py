@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import threading
 
 from pyspark.sql import functions as F
@@ -110,3 +111,24 @@ def test_typing_errors(spark):
         ("AACE", "AACD", "replaced", 4, "sales"), ("ABDC", "ABCD", "swapped", 3, "sales"),
         ("ABXD", "ABCD", "replaced", 3, "dms", "tracker"), ("ABXD", "ABYD", "replaced", 3, "dms", "tracker"),
         ("BACD", "AACD", "replaced", 1, "dms"), ("BACD", "ABCD", "swapped", 1, "dms"), ("Z", "Q", "replaced", 1, "dms")]
+
+
+def test_typing_errors_anywhere_in_short_and_long_vins(spark):
+    """Made-up VINs of one to eight characters, some repeated or not ASCII, against a comparison of all pairs."""
+    made = random.Random(5)
+    vins = ["".join(made.choices("ABÉ", k=made.randint(1, 8))) for _ in range(400)]
+    known, reported = set(vins[:150]), set(vins[150:])
+
+    def error(a, b):
+        places = [k for k in range(len(a)) if a[k] != b[k]] if len(a) == len(b) else []
+        if len(places) == 1:
+            return "replaced", places[0] + 1
+        if len(places) == 2 and places[1] == places[0] + 1 and a[places[0]] == b[places[1]] and a[places[1]] == b[places[0]]:
+            return "swapped", places[0] + 1
+
+    rows = {t: [] for t in ("web_listings", "oem_allocations", "floorplan_notes", "gps_units", "vehicle_sales")}
+    rows |= {"dms_stock": [{"vin": v} for v in [*vins[150:], None, " "]], "vin_master": [{"vin": v} for v in [*vins[:150], "ab ", "AB"]]}
+    known.add("AB")
+    got = history.vin_typo_candidates(Sources(spark, frames={t: _table(spark, t, r) for t, r in rows.items()}))
+    assert sorted((r.vin, r.candidate_vin, r.error, r.position) for r in got.collect()) == sorted(
+        (a, b, *error(a, b)) for a in reported - known for b in known if error(a, b))

@@ -8,6 +8,9 @@ import re
 import pytest
 
 from vinrecon import jobs
+from vinrecon.operators import history
+from vinrecon.sources.feeds import Sources
+from vinrecon.sources.schemas import TABLES
 
 
 def _plan(df) -> str:
@@ -18,6 +21,17 @@ def _exchanges(plan: str) -> int:
     return len(re.findall(r"Exchange (hashpartitioning|rangepartitioning|SinglePartition)", plan))
 
 
+def _shuffled_rows(df) -> int:
+    """Rows that all shuffles of ``df`` write; to be called without adaptive execution."""
+    def written(node) -> int:
+        metrics, children = node.metrics(), node.children()
+        own = metrics.apply("shuffleRecordsWritten").value() if metrics.contains("shuffleRecordsWritten") else 0
+        return own + sum(written(children.apply(k)) for k in range(children.size()))
+
+    df.collect()
+    return written(df._jdf.queryExecution().executedPlan())
+
+
 @pytest.fixture()
 def no_aqe(spark):
     old = spark.conf.get("spark.sql.adaptive.enabled")
@@ -56,6 +70,15 @@ def test_spellings_of_vins_are_never_broadcast(spark, small_dir):
     assert "BroadcastExchange" not in _plan(jobs.vin_typo_candidates(spark, small_dir))
 
 
+def test_few_rows_are_shuffled_to_find_typing_errors(no_aqe):
+    """A registered VIN of 17 characters (made up here) is looked up by its six pieces, not by each of its characters."""
+    vins = [f"1BVR0VEV0LH{k * k:06}" for k in range(200)]
+    frames = {t: no_aqe.createDataFrame([], TABLES[t]) for t in
+              ("dms_stock", "web_listings", "gps_units", "oem_allocations", "floorplan_notes", "vehicle_sales")}
+    frames["vin_master"] = no_aqe.createDataFrame([(v, None, None) for v in vins], TABLES["vin_master"])
+    assert _shuffled_rows(history.vin_typo_candidates(Sources(no_aqe, frames=frames))) == len(vins) * (1 + 1 + 6)
+
+
 def test_price_filter_pushed_to_listing_scan(no_aqe, small_dir):
     from pyspark.sql import functions as F
     from vinrecon.sources.feeds import read_table

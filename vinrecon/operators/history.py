vin_typo_candidates: look VINs up by pieces of three characters

Symptom: The search for typing errors wrote 2.6 times its input to shuffles, most of it copies of registered VINs.
Evidence: Each registered VIN of 17 characters was sent 18 times, once without each character and once whole: 10.0 million rows and 250 of 343 MB over 0.13 GB.
Fix: VINs are joined on what is left without a piece of three characters, six times for 17 characters, and only the pieces are compared. The join stays a sort-merge join, and a VIN meets only those that differ within one piece.
Effect: at 1 GB of input CPU 868 -> 675 s, shuffle 4.16 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 239 -> 252 MB; at 6 GB of input CPU 4086 -> 2357 s, shuffle 25.18 -> 10.61 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.49 GB, longest task 99 -> 39 s, peak JVM execution memory of a task 445 -> 302 MB; with hot keys, at 1 GB of input CPU 867 -> 640 s, shuffle 4.15 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 239 -> 252 MB.

@@ -117,11 +117,12 @@ def report_before(sources: Sources, profile: Profile, since: dt.date) -> DataFra
 def vin_typo_candidates(sources: Sources) -> DataFrame:
     """Unregistered VINs with the registered ones that are a single typing error away.
 
-    Two VINs differ in one character exactly when they are equal without it,
-    and in two swapped neighbours when swapping them back makes them equal. So
-    both sides are joined on such spellings, of which few VINs share one. The
-    join is a sort-merge join, since Spark would judge by the size that a side
-    had before it grew into spellings whether to broadcast it.
+    VINs are cut into pieces of three characters. Two that differ in one
+    character are equal outside one piece, so both sides are joined on what is
+    left without a piece, and the pieces are compared. Two swapped neighbours
+    are swapped back instead, which must give a registered VIN, so one piece
+    is enough to find it. The join is a sort-merge join, since Spark would judge
+    by the size that a side had before it was cut up whether to broadcast it.
     """
     systems = {**{n: sources.feed(n) for n in FEEDS}, "sales": sources.table("vehicle_sales"),
                None: sources.table("vin_master")}
@@ -130,17 +131,24 @@ def vin_typo_candidates(sources: Sources) -> DataFrame:
         for n, rows in systems.items()])
     known = sources.table("vin_master").select(clean_key("vin").alias("vin")).where("vin IS NOT NULL").distinct()
 
-    one_left_out = F.expr("transform(sequence(1, length(vin)), k -> struct("
-                          "k AS left_out, concat(left(vin, k - 1), substr(vin, k + 1)) AS spelling, k AS position))")
+    def pieces(spelling: str, last: str) -> F.Column:
+        return F.inline(F.expr(f"transform(sequence(1, {last}, 3), k -> struct(k AS start, concat(left({spelling}, k - 1), "
+                               f"substr({spelling}, k + 3)) AS rest, substr({spelling}, k, 3) AS piece))"))
+
+    as_reported = F.expr("array(struct(0 AS swapped_at, vin AS spelling))")
     swapped_back = F.expr("transform(filter(sequence(1, length(vin)), k -> k < length(vin) AND substr(vin, k, 1) <> "
-                          "substr(vin, k + 1, 1)), k -> struct(0 AS left_out, concat(left(vin, k - 1), "
-                          "substr(vin, k + 1, 1), substr(vin, k, 1), substr(vin, k + 2)) AS spelling, k AS position))")
-    unchanged = F.expr("array(struct(0 AS left_out, vin AS spelling, 0 AS position))")
+                          "substr(vin, k + 1, 1)), k -> struct(k AS swapped_at, concat(left(vin, k - 1), "
+                          "substr(vin, k + 1, 1), substr(vin, k, 1), substr(vin, k + 2)) AS spelling))")
     suspects = (reported.groupBy("vin").agg(F.bool_or(F.col("system").isNull()).alias("registered"),
                                             F.sort_array(F.collect_set("system")).alias("systems"))
-                .where("NOT registered").select("vin", "systems", F.inline(F.concat(one_left_out, swapped_back))))
-    registered = (known.select(F.col("vin").alias("candidate_vin"), F.inline(F.concat(one_left_out, unchanged)))
-                  .drop("position"))
-    return suspects.join(registered.hint("merge"), ["left_out", "spelling"]).select(
-        "vin", "candidate_vin", F.when(F.col("left_out") == 0, "swapped").otherwise("replaced").alias("error"),
-        "position", "systems")
+                .where("NOT registered").select("vin", "systems", F.inline(F.concat(as_reported, swapped_back)))
+                .select("vin", "systems", "swapped_at", pieces("spelling", "if(swapped_at = 0, length(spelling), 1)")))
+    registered = known.select(pieces("vin", "length(vin)")).withColumnRenamed("piece", "known_piece")
+    one_error = F.expr("length(piece) = length(known_piece) AND levenshtein(piece, known_piece, 1) = if(swapped_at = 0, 1, 0)")
+    replaced_at = F.expr("start - 1 + array_position(transform(sequence(1, length(piece)), "
+                         "k -> substr(piece, k, 1) <> substr(known_piece, k, 1)), true)").cast("int")
+    swapped = F.col("swapped_at") > 0
+    return suspects.join(registered.hint("merge"), ["start", "rest"]).where(one_error).select(
+        "vin", F.expr("concat(left(rest, start - 1), known_piece, substr(rest, start))").alias("candidate_vin"),
+        F.when(swapped, "swapped").otherwise("replaced").alias("error"),
+        F.when(swapped, F.col("swapped_at")).otherwise(replaced_at).alias("position"), "systems")
