@@ -99,6 +99,16 @@ def test_links_join_what_is_near(spark, monkeypatch, crowded):
     assert [found.get(v, v) for v in signed] == plain_groups([(v, v % (1 << 64)) for v in signed])
 
 
+def test_near_fingerprints_share_one_of_few_points(spark):
+    """Every change of two bits leaves one of 15 grid points as it was, wherever the bits are."""
+    value = random.Random(4).getrandbits(63)
+    near = [value ^ (1 << a | 1 << b) for a in range(64) for b in range(a + 1)]
+    rows = spark.createDataFrame([(v - (1 << 64) if v >> 63 else v,) for v in (value, *near)], "fingerprint long")
+    own, *others = (r[0] for r in rows.select(simhash._grid_points(simhash._bit_counts(rows.fingerprint))).collect())
+    assert len(set(own)) == len(own) == 15
+    assert all(set(own) & set(points) for points in others)
+
+
 def test_near_groups_without_broadcasts(spark, table, texts):
     """Tables that grow with the documents never pass through the driver."""
     spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")

@@ -3,14 +3,16 @@
 A fingerprint's 32 segments of 2 bits are mapped to their bit counts. One
 differing bit changes one count by one, so the Manhattan distance of two count
 vectors never exceeds the number of differing bits. Two vectors within distance
-2 share a grid point within distance 1 of both: joining each vector's own point
-and its direct neighbours finds every pair that can be near, and the differing
-bits of the fingerprints themselves decide.
+2 differ in at most two segments, so with the segments dealt to six blocks they
+are equal outside two of these. Joining the vectors on the grid points that leave
+two blocks open finds every pair that can be near, and the differing bits of the
+fingerprints themselves decide.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,9 @@ from vinrecon.llm.scratch import sliced, stored
 
 HASH_SEED = 42
 SEGMENTS = 32
+#: The segments are dealt to so many blocks, and a grid point leaves two of them open. More blocks make more
+#: points, but points that fewer fingerprints share by chance: with six, about one pair in 2**28 or more.
+BLOCKS = 6
 HASHES_AT_ONCE = 1 << 16
 #: Fingerprints at a grid point that are compared pair by pair.
 CROWDED = 50
@@ -75,13 +80,9 @@ def _bit_counts(value: F.Column) -> F.Column:
 
 
 def _grid_points(counts: F.Column) -> F.Column:
-    """The vector's own grid point and those one step away in one segment."""
-    def steps(segment: int) -> list[F.Column]:
-        own = F.shiftrightunsigned(counts, 2 * segment).bitwiseAND(F.lit(3))
-        zero_or_one, one_or_two = (counts.bitwiseXOR(F.shiftleft(F.lit(k).cast("long"), 2 * segment)) for k in (1, 3))
-        return [F.when(own < 2, zero_or_one), F.when(own > 0, one_or_two)]
-
-    return F.array_compact(F.array(counts, *[s for k in range(SEGMENTS) for s in steps(k)]))
+    """The vector once for every two blocks of segments, which are left open: marked 3, as no bit count is."""
+    left_open = (sum(3 << 2 * k for k in range(SEGMENTS) if k % BLOCKS in two) for two in combinations(range(BLOCKS), 2))
+    return F.array(*[counts.bitwiseOR(F.lit(marks - (marks >> 63 << 64)).cast("long")) for marks in left_open])
 
 
 def _one_bit_apart(value: F.Column) -> F.Column:
